@@ -26,7 +26,9 @@ def geography(src: TableSource) -> DataFrame:
 
 def prepared_cases(src: TableSource, keep=()) -> DataFrame:
     """Stage 1 as a lazy plan: the 25 prepared columns, one row per extract row."""
-    return attach_geography(clean_cases(typed_cases(src), keep), geography(src), keep)
+    typed = typed_cases(src)
+    cleaned = clean_cases(typed, [k for k in keep if k in typed.columns])
+    return attach_geography(cleaned, geography(src), keep)
 
 
 def confirmed_cases(src: TableSource) -> DataFrame:

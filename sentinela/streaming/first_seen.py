@@ -1,0 +1,33 @@
+"""Per-key state function for the observation stream.
+
+Runs inside Python workers, so it depends only on pandas; the module is
+pickled by value and executors need not have this library installed."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+MEASURE_COLUMNS = ["tavg", "tmin", "tmax", "prcp"]
+
+
+def _same(a, b) -> bool:
+    return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b))
+
+
+def first_seen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per station-day: emit the observation the first time it is seen, stay
+    silent on exact repeats, and fail on a different observation."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    variants = rows[MEASURE_COLUMNS].drop_duplicates()
+    if len(variants) > 1:
+        raise RuntimeError(f"conflicting weather observations for station {key[0]} on {key[1]}")
+    obs = tuple(None if pd.isna(v) else float(v) for v in variants.iloc[0])
+    if state.exists:
+        if not _same(state.get, obs):
+            raise RuntimeError(
+                f"weather observation for station {key[0]} on {key[1]} differs from the stored one")
+        return
+    state.update(obs)
+    yield pd.DataFrame([(key[0], key[1], *obs)], columns=["station_id", "obs_date", *MEASURE_COLUMNS])
