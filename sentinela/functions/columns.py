@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 EARTH_RADIUS_KM = 6371.0088
 
-_INTEGER_TEXT = r"^ *[0-9]+ *$"
-_COMPACT_DATE = r"^[0-9]{8}$"
+_INTEGER_TEXT = r"^ *[0-9]+ *\z"
+_COMPACT_DATE = r"^[0-9]{8}\z"
 
 
 def _integral(dtype: T.DataType) -> bool:

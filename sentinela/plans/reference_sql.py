@@ -1,0 +1,34 @@
+"""Query name -> DuckDB reference SQL over the raw tables (as views).
+
+Each statement lives beside the job it restates; this module only indexes
+them for tests.  Jobs whose result is not fixed by rule (random forest,
+approximate answers) have none."""
+
+from __future__ import annotations
+
+from sentinela.plans import inputs, series
+
+
+def reference_sql() -> dict[str, str]:
+    return {
+        "prepare_cases": inputs.PREPARE_CASES_SQL,
+        "regional_monthly_counts": series.REGIONAL_MONTHLY_COUNTS_SQL,
+        "monthly_confirmed_series": series.MONTHLY_CONFIRMED_SERIES_SQL,
+        "state_monthly_counts": series.STATE_MONTHLY_COUNTS_SQL,
+        "municipality_monthly_counts": series.MUNICIPALITY_MONTHLY_COUNTS_SQL,
+        "monthly_counts_by_classification": series.MONTHLY_COUNTS_BY_CLASSIFICATION_SQL,
+        "monthly_change_by_region": series.MONTHLY_CHANGE_BY_REGION_SQL,
+        "seasonal_features": series.SEASONAL_FEATURES_SQL,
+        "seasonal_fit_coefficients": series.SEASONAL_FIT_COEFFICIENTS_SQL,
+        "fitted_values": series.FITTED_VALUES_SQL,
+        "forecast_national_cases": series.FORECAST_NATIONAL_SQL,
+        "refresh_all_stages": series.FORECAST_NATIONAL_SQL,
+        "forecast_timeline": series.FORECAST_TIMELINE_SQL,
+        "excess_case_months": series.EXCESS_CASE_MONTHS_SQL,
+        "forecast_evaluation": series.FORECAST_EVALUATION_SQL,
+        "rolling_origin_backtest": series.ROLLING_ORIGIN_BACKTEST_SQL,
+        "regional_forecast": series.REGIONAL_FORECAST_SQL,
+        "state_forecast": series.STATE_FORECAST_SQL,
+        "municipality_forecast": series.MUNICIPALITY_FORECAST_SQL,
+        "regional_fit_coefficients": series.REGIONAL_FIT_COEFFICIENTS_SQL,
+    }
