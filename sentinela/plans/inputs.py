@@ -45,7 +45,7 @@ def municipal_cases(src: TableSource) -> DataFrame:
 # independent statement of the stage-1 rules.  Tables are views named as the
 # raw tables.  Labels are written out by hand here on purpose.
 
-_CODE_FIELDS_SQL = ("CS_GESTANT", "RES_CHIKS1", "RES_CHIKS2", "RESUL_SORO", "HOSPITALIZ", "COUFINF",
+CODE_FIELDS_SQL = ("CS_GESTANT", "RES_CHIKS1", "RES_CHIKS2", "RESUL_SORO", "HOSPITALIZ", "COUFINF",
                     "CLASSI_FIN", "CRITERIO", "DOENCA_TRA", "CLINC_CHIK", "EVOLUCAO")
 _TEXT_FIELDS_SQL = ("DT_NOTIFIC", "NU_ANO", "ID_MUNICIP", "ANO_NASC", "CS_SEXO", "DT_INVEST",
                     "DT_CHIK_S1", "DT_CHIK_S2", "DT_SORO")
@@ -58,7 +58,7 @@ def _code_sql(col: str) -> str:
 
 
 def _typed_select_sql(year: int) -> str:
-    cols = [*_TEXT_FIELDS_SQL, *[_code_sql(c) for c in _CODE_FIELDS_SQL], f"{year} AS source_year"]
+    cols = [*_TEXT_FIELDS_SQL, *[_code_sql(c) for c in CODE_FIELDS_SQL], f"{year} AS source_year"]
     return f"SELECT {', '.join(cols)} FROM notif_{year}"
 
 

@@ -6,7 +6,7 @@ approximate answers) have none."""
 
 from __future__ import annotations
 
-from sentinela.plans import inputs, series
+from sentinela.plans import inputs, reports, series, weather
 
 
 def reference_sql() -> dict[str, str]:
@@ -31,4 +31,43 @@ def reference_sql() -> dict[str, str]:
         "state_forecast": series.STATE_FORECAST_SQL,
         "municipality_forecast": series.MUNICIPALITY_FORECAST_SQL,
         "regional_fit_coefficients": series.REGIONAL_FIT_COEFFICIENTS_SQL,
+        "streaming_prepare_cases": inputs.PREPARE_CASES_SQL,
+        "streaming_regional_monthly_counts": series.REGIONAL_MONTHLY_COUNTS_SQL,
+        "case_kpis": reports.CASE_KPIS_SQL,
+        "case_kpis_by_state": reports.CASE_KPIS_BY_STATE_SQL,
+        "cases_by_region": reports.CASES_BY_REGION_SQL,
+        "cases_by_age_band": reports.CASES_BY_AGE_BAND_SQL,
+        "age_sex_distribution": reports.AGE_SEX_DISTRIBUTION_SQL,
+        "hospitalisation_by_age_band": reports.HOSPITALISATION_BY_AGE_BAND_SQL,
+        "outcome_by_age_band": reports.OUTCOME_BY_AGE_BAND_SQL,
+        "outcome_by_classification": reports.OUTCOME_BY_CLASSIFICATION_SQL,
+        "classification_by_year": reports.CLASSIFICATION_BY_YEAR_SQL,
+        "confirmation_criterion_by_state": reports.CONFIRMATION_CRITERION_BY_STATE_SQL,
+        "lab_results_summary": reports.LAB_RESULTS_SUMMARY_SQL,
+        "imported_cases_by_state": reports.IMPORTED_CASES_BY_STATE_SQL,
+        "top_municipalities_by_year": reports.TOP_MUNICIPALITIES_BY_YEAR_SQL,
+        "unmatched_municipality_codes": reports.UNMATCHED_MUNICIPALITY_CODES_SQL,
+        "geography_dimension": reports.GEOGRAPHY_DIMENSION_SQL,
+        "union_extracts": reports.UNION_EXTRACTS_SQL,
+        "extract_schema_check": reports.EXTRACT_SCHEMA_CHECK_SQL,
+        "repeated_notification_rows": reports.REPEATED_NOTIFICATION_ROWS_SQL,
+        "monthly_weather_by_region": reports.MONTHLY_WEATHER_BY_REGION_SQL,
+        "weather_correlation": reports.WEATHER_CORRELATION_SQL,
+        "weather_correlation_by_region": reports.WEATHER_CORRELATION_BY_REGION_SQL,
+        "weather_coverage_by_region": reports.WEATHER_COVERAGE_BY_REGION_SQL,
+        "station_monthly_climate": reports.STATION_MONTHLY_CLIMATE_SQL,
+        "station_monthly_panel": reports.STATION_MONTHLY_PANEL_SQL,
+        "quality_report": reports.QUALITY_REPORT_SQL,
+        "daily_weather_observations": weather.DAILY_WEATHER_OBSERVATIONS_SQL,
+        "streaming_weather_observations": weather.STREAMING_WEATHER_OBSERVATIONS_SQL,
+        "distinct_place_days": weather.DISTINCT_PLACE_DAYS_SQL,
+        "nearest_station": weather.NEAREST_STATION_SQL,
+        "places_without_station": weather.PLACES_WITHOUT_STATION_SQL,
+        "municipality_station_map": weather.MUNICIPALITY_STATION_MAP_SQL,
+        "station_case_date_bounds": weather.STATION_CASE_DATE_BOUNDS_SQL,
+        "weather_in_case_range": weather.WEATHER_IN_CASE_RANGE_SQL,
+        "stations_without_weather": weather.STATIONS_WITHOUT_WEATHER_SQL,
+        "enrich_cases_with_weather": weather.ENRICH_CASES_WITH_WEATHER_SQL,
+        "streaming_cases_with_weather": weather.ENRICH_CASES_WITH_WEATHER_SQL,
+        "cases_without_weather": weather.CASES_WITHOUT_WEATHER_SQL,
     }

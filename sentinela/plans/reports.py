@@ -19,6 +19,8 @@ from sentinela.operators.geography import geography_dimension
 from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.seasonal import monthly_counts
 from sentinela.plans.inputs import (
+    CODE_FIELDS_SQL,
+    CASES_CTES_SQL,
     confirmed_cases,
     geography,
     municipal_cases,
@@ -26,7 +28,12 @@ from sentinela.plans.inputs import (
     source,
     typed_cases,
 )
-from sentinela.plans.weather import daily_weather_observations, enriched_cases
+from sentinela.plans.weather import (
+    CASES_AND_WEATHER_CTES_SQL,
+    OBSERVATIONS_CTES_SQL,
+    daily_weather_observations,
+    enriched_cases,
+)
 from sentinela.sources.extracts import extract_schema_check as schema_check_op
 from sentinela.sources.tables import extract_name
 
@@ -371,3 +378,158 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_counts_for(df: DataFrame) -> DataFrame:
     """Confirmed, dated cases of any prepared-case frame per region and month."""
     return monthly_counts(df.where(is_confirmed()), by=["regiao"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), over the prepared and enriched CTEs.
+
+_CONF = "classificacao_final = 'Chikungunya'"
+_BAND_SQL = ("CASE WHEN idade IS NULL OR idade < 0 OR idade > 120 THEN 'Desconhecida' "
+             + " ".join(f"WHEN idade <= {hi} THEN '{lo}-{hi}'" for lo, hi in AGE_BANDS)
+             + " ELSE '80+' END")
+
+
+def _kpis_sql(by: str = "") -> str:
+    keys = f"{by}, " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    return (f"SELECT {keys}notified, confirmed, hospitalised, deaths, "
+            f"CASE WHEN confirmed = 0 THEN NULL ELSE hospitalised / confirmed END AS hospitalisation_rate, "
+            f"CASE WHEN confirmed = 0 THEN NULL ELSE deaths / confirmed END AS case_fatality_rate FROM ("
+            f"SELECT {keys}count(*) AS notified, count(*) FILTER (WHERE {_CONF}) AS confirmed, "
+            f"count(*) FILTER (WHERE {_CONF} AND foi_hospitalizado = 'Sim') AS hospitalised, "
+            f"count(*) FILTER (WHERE {_CONF} AND evolucao_caso = 'Óbito pela doença') AS deaths "
+            f"FROM prepared {group})")
+
+
+def _share_sql(keys: str, where: str, total_by: str = "") -> str:
+    part = f"PARTITION BY {total_by}" if total_by else ""
+    return (f"SELECT {keys}, cases, cases / sum(cases) OVER ({part}) AS share FROM ("
+            f"SELECT {keys}, count(*) AS cases FROM (SELECT *, {_BAND_SQL} AS faixa_etaria FROM prepared) "
+            f"WHERE {where} GROUP BY ALL)")
+
+
+def _monthly_weather_sql(by: str = "") -> str:
+    keys = f"{by}, " if by else ""
+    return (f"SELECT {keys}CAST(date_trunc('month', data_notificacao) AS DATE) AS Mes, count(*) AS y, "
+            f"avg(temperatura_media) AS temperature, avg(precipitacao) AS rain FROM enriched "
+            f"WHERE {_CONF} AND data_notificacao IS NOT NULL GROUP BY ALL")
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+    return (f"CASE WHEN count(*) {both} >= 2 AND var_pop({x}) {both} > 0 AND var_pop({y}) {both} > 0 "
+            f"THEN covar_pop({x}, {y}) {both} / sqrt(var_pop({x}) {both} * var_pop({y}) {both}) END")
+
+
+def _correlation_sql(by: str = "") -> str:
+    keys = f"{by}, " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    return (f"SELECT {keys}count(*) AS months, {_pearson_sql('y', 'temperature')} AS corr_cases_temperature, "
+            f"{_pearson_sql('y', 'rain')} AS corr_cases_rain, "
+            f"{_pearson_sql('temperature', 'rain')} AS corr_temperature_rain "
+            f"FROM ({_monthly_weather_sql(by)}) {group}")
+
+
+CASE_KPIS_SQL = f"{CASES_CTES_SQL}\n{_kpis_sql()}"
+CASE_KPIS_BY_STATE_SQL = f"{CASES_CTES_SQL}\n{_kpis_sql('uf')}"
+CASES_BY_REGION_SQL = f"{CASES_CTES_SQL}\n{_share_sql('regiao', _CONF)}"
+CASES_BY_AGE_BAND_SQL = f"{CASES_CTES_SQL}\n{_share_sql('faixa_etaria', _CONF)}"
+AGE_SEX_DISTRIBUTION_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT {_BAND_SQL} AS faixa_etaria, sexo, count(*) AS cases FROM prepared "
+    f"WHERE {_CONF} GROUP BY ALL")
+HOSPITALISATION_BY_AGE_BAND_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT faixa_etaria, confirmed, hospitalised, known, "
+    f"CASE WHEN known = 0 THEN NULL ELSE hospitalised / known END AS rate FROM ("
+    f"SELECT {_BAND_SQL} AS faixa_etaria, count(*) AS confirmed, "
+    f"count(*) FILTER (WHERE foi_hospitalizado = 'Sim') AS hospitalised, "
+    f"count(*) FILTER (WHERE foi_hospitalizado IN ('Sim', 'Não')) AS known "
+    f"FROM prepared WHERE {_CONF} GROUP BY ALL)")
+OUTCOME_BY_AGE_BAND_SQL = f"{CASES_CTES_SQL}\n{_share_sql('faixa_etaria, evolucao_caso', _CONF, 'faixa_etaria')}"
+OUTCOME_BY_CLASSIFICATION_SQL = (
+    f"{CASES_CTES_SQL}\n{_share_sql('classificacao_final, evolucao_caso', 'TRUE', 'classificacao_final')}")
+CLASSIFICATION_BY_YEAR_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT ano_notificacao, classificacao_final, count(*) AS cases FROM prepared GROUP BY ALL")
+CONFIRMATION_CRITERION_BY_STATE_SQL = f"{CASES_CTES_SQL}\n{_share_sql('uf, criterio_confirmacao', _CONF, 'uf')}"
+LAB_RESULTS_SUMMARY_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT test, resultado, count(*) AS cases, count(test_date) AS with_date, "
+    f"count(*) FILTER (WHERE conf) AS confirmed FROM ("
+    f"SELECT 'sorologia' AS test, resultado_sorologia AS resultado, data_sorologia AS test_date, "
+    f"{_CONF} AS conf FROM prepared UNION ALL "
+    f"SELECT 'chik_1', resultado_chik_1, data_chik_s1, {_CONF} FROM prepared UNION ALL "
+    f"SELECT 'chik_2', resultado_chik_2, data_chik_s2, {_CONF} FROM prepared) GROUP BY ALL")
+IMPORTED_CASES_BY_STATE_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT c.codigo_uf, s.uf, confirmed, infection_known, imported, "
+    f"CASE WHEN infection_known = 0 THEN NULL ELSE imported / infection_known END AS imported_share FROM ("
+    f"SELECT codigo_uf, count(*) AS confirmed, count(id_uf_infeccao) AS infection_known, "
+    f"count(*) FILTER (WHERE id_uf_infeccao IS NOT NULL AND id_uf_infeccao <> codigo_uf) AS imported "
+    f"FROM prepared WHERE {_CONF} AND id_municipio IS NOT NULL GROUP BY codigo_uf) c "
+    f"LEFT JOIN states s ON c.codigo_uf = s.codigo_uf")
+TOP_MUNICIPALITIES_BY_YEAR_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT CAST(ano AS INTEGER) AS ano, CAST(rank AS INTEGER) AS rank, id_municipio, "
+    f"nome_municipio, uf, cases FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY ano ORDER BY cases DESC, id_municipio) AS rank FROM ("
+    f"SELECT year(data_notificacao) AS ano, id_municipio, nome_municipio, geo_uf AS uf, count(*) AS cases "
+    f"FROM prepared WHERE {_CONF} AND data_notificacao IS NOT NULL AND id_municipio IS NOT NULL "
+    f"GROUP BY ALL)) WHERE rank <= 10")
+UNMATCHED_MUNICIPALITY_CODES_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT ID_MUNICIP AS id_municipio, count(*) AS notifications, "
+    f"count(*) FILTER (WHERE CLASSI_FIN = 13) AS confirmed FROM typed t "
+    f"WHERE NOT EXISTS (SELECT 1 FROM geo g WHERE g.id_municipio_6_digitos = t.ID_MUNICIP) GROUP BY ALL")
+GEOGRAPHY_DIMENSION_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT id_municipio_6_digitos, codigo_ibge, nome_municipio, lat_municipio, "
+    f"lon_municipio, uf, nome_estado, regiao FROM geo")
+UNION_EXTRACTS_SQL = (
+    f"{CASES_CTES_SQL}\nSELECT DT_NOTIFIC, NU_ANO, ID_MUNICIP, ANO_NASC, CS_SEXO, CS_GESTANT, DT_INVEST, "
+    f"DT_CHIK_S1, DT_CHIK_S2, RES_CHIKS1, RES_CHIKS2, DT_SORO, RESUL_SORO, HOSPITALIZ, COUFINF, CLASSI_FIN, "
+    f"CRITERIO, DOENCA_TRA, CLINC_CHIK, EVOLUCAO, source_year FROM typed")
+_FIELD_KINDS_SQL = ", ".join(
+    f"('{name}', '{'code' if name in CODE_FIELDS_SQL else 'text'}')"
+    for name in ("DT_NOTIFIC", "NU_ANO", "ID_MUNICIP", "ANO_NASC", "CS_SEXO", "CS_GESTANT", "DT_INVEST",
+                 "DT_CHIK_S1", "DT_CHIK_S2", "RES_CHIKS1", "RES_CHIKS2", "DT_SORO", "RESUL_SORO",
+                 "HOSPITALIZ", "COUFINF", "CLASSI_FIN", "CRITERIO", "DOENCA_TRA", "CLINC_CHIK", "EVOLUCAO"))
+EXTRACT_SCHEMA_CHECK_SQL = (
+    f"WITH f(field, kind) AS (VALUES {_FIELD_KINDS_SQL}),\n"
+    f"t(table_name) AS (VALUES ('notif_2022'), ('notif_2023'), ('notif_2024'), ('notif_2025')),\n"
+    f"c AS (SELECT table_name, column_name, data_type FROM information_schema.columns)\n"
+    f"SELECT t.table_name, f.field, c.column_name IS NOT NULL AS present, "
+    f"CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' "
+    f"WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double' "
+    f"WHEN 'DATE' THEN 'date' ELSE lower(c.data_type) END AS source_type, "
+    f"CASE WHEN c.column_name IS NULL THEN false WHEN f.kind = 'code' "
+    f"THEN c.data_type IN ('VARCHAR', 'INTEGER', 'BIGINT', 'SMALLINT', 'TINYINT') "
+    f"ELSE c.data_type = 'VARCHAR' END AS usable "
+    f"FROM t CROSS JOIN f LEFT JOIN c ON c.table_name = t.table_name AND c.column_name = f.field")
+REPEATED_NOTIFICATION_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT 'notif_{y}' AS table_name, NU_NOTIFIC, DT_NOTIFIC, ID_MUNICIP, copies FROM "
+    f"(SELECT *, count(*) AS copies FROM notif_{y} GROUP BY ALL) WHERE copies > 1"
+    for y in (2022, 2023, 2024, 2025))
+
+MONTHLY_WEATHER_BY_REGION_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\n{_monthly_weather_sql('regiao')}"
+WEATHER_CORRELATION_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\n{_correlation_sql()}"
+WEATHER_CORRELATION_BY_REGION_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\n{_correlation_sql('regiao')}"
+WEATHER_COVERAGE_BY_REGION_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT regiao, cases, with_station, with_temperature, with_rain, "
+    f"with_temperature / cases AS temperature_share, with_rain / cases AS rain_share FROM ("
+    f"SELECT regiao, count(*) AS cases, count(station_id) AS with_station, "
+    f"count(temperatura_media) AS with_temperature, count(precipitacao) AS with_rain "
+    f"FROM enriched GROUP BY regiao)")
+STATION_MONTHLY_CLIMATE_SQL = (
+    f"WITH {OBSERVATIONS_CTES_SQL}\nSELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS Mes, "
+    f"count(*) AS days, avg(tavg) AS tavg_mean, min(tmin) AS tmin_min, max(tmax) AS tmax_max, "
+    f"sum(prcp) AS prcp_total, count(*) FILTER (WHERE prcp > 0) AS rain_days FROM obs GROUP BY ALL")
+STATION_MONTHLY_PANEL_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL},\n"
+    f"served AS (SELECT station_id, CAST(date_trunc('month', data_notificacao) AS DATE) AS Mes, "
+    f"count(*) AS cases, avg(temperatura_media) AS case_tavg, avg(precipitacao) AS case_prcp FROM enriched "
+    f"WHERE {_CONF} AND data_notificacao IS NOT NULL AND station_id IS NOT NULL GROUP BY ALL),\n"
+    f"own AS (SELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS Mes, avg(tavg) AS obs_tavg, "
+    f"sum(prcp) AS obs_prcp FROM obs GROUP BY ALL)\n"
+    f"SELECT s.station_id, s.Mes, cases, case_tavg, case_prcp, obs_tavg, obs_prcp FROM served s "
+    f"LEFT JOIN own o ON s.station_id = o.station_id AND s.Mes = o.Mes")
+QUALITY_REPORT_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT raw_rows, valid_rows, valid_rows / raw_rows AS valid_share, "
+    f"coalesce(valid_rows / raw_rows >= 0.85, false) AS retention_goal_met, raw_rows AS enriched_rows, "
+    f"with_station, temp / raw_rows AS temperature_share, rain / raw_rows AS rain_share FROM ("
+    f"SELECT count(*) AS raw_rows, count(*) FILTER (WHERE data_notificacao IS NOT NULL "
+    f"AND codigo_ibge IS NOT NULL) AS valid_rows, count(station_id) AS with_station, "
+    f"count(temperatura_media) AS temp, count(precipitacao) AS rain FROM enriched)")

@@ -15,7 +15,7 @@ from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.nearest import nearest_station as nearest_station_op
 from sentinela.operators.nearest import positions_without_station
 from sentinela.operators.weather import daily_observations
-from sentinela.plans.inputs import geography, prepared_cases, source
+from sentinela.plans.inputs import CASES_CTES_SQL, geography, prepared_cases, source
 from sentinela.sources.tables import TableSource
 
 # Rows of needed weather that may be broadcast to the case join; beyond this
@@ -206,3 +206,101 @@ def cases_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(obs, ["station_id", "data_notificacao"], "left_anti"))
     return gaps.groupBy("station_id", month_start("data_notificacao").alias("Mes")).agg(
         F.count(F.lit(1)).alias("cases"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  The nearest station is found by brute force over
+# every (position, station) pair, which is fine for test-sized tables and
+# independent of the grid search above.
+
+_NAN_NULL = "CASE WHEN isnan(d.{m}) THEN NULL ELSE d.{m} END AS {m}"
+_HAVERSINE = ("2 * 6371.0088 * asin(sqrt(least(1.0, greatest(0.0, "
+              "pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+              "* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+
+
+def _nearest_sql(points: str) -> str:
+    dist = _HAVERSINE.format(lat1="p.lat_municipio", lon1="p.lon_municipio",
+                             lat2="c.latitude", lon2="c.longitude")
+    return (f"SELECT lat_municipio, lon_municipio, min(station_id) AS station_id, "
+            f"arg_min(distance_km, station_id) AS distance_km FROM ("
+            f"SELECT *, min(distance_km) OVER (PARTITION BY lat_municipio, lon_municipio) AS dmin FROM ("
+            f"SELECT p.lat_municipio, p.lon_municipio, c.station_id, {dist} AS distance_km "
+            f"FROM ({points}) p CROSS JOIN cand c)) WHERE distance_km <= dmin + 1e-6 GROUP BY ALL")
+
+
+OBSERVATIONS_CTES_SQL = f"""days AS (
+  SELECT fetch_id, station_id, CAST(d.time AS DATE) AS obs_date,
+         {', '.join(_NAN_NULL.format(m=m) for m in ('tavg', 'tmin', 'tmax', 'prcp'))}
+  FROM (SELECT fetch_id, station_id, unnest(days) AS d FROM weather_fetches)
+  WHERE d IS NOT NULL AND d.time IS NOT NULL),
+obs AS (
+  SELECT station_id, obs_date, tavg, tmin, tmax, prcp, count(DISTINCT fetch_id) AS fetches
+  FROM days GROUP BY ALL)"""
+
+STATION_CTES_SQL = f"""cand AS (
+  SELECT station_id, latitude, longitude FROM stations
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+pts AS (
+  SELECT DISTINCT lat_municipio, lon_municipio FROM prepared
+  WHERE data_notificacao IS NOT NULL AND lat_municipio IS NOT NULL AND lon_municipio IS NOT NULL
+    AND NOT isnan(lat_municipio) AND NOT isnan(lon_municipio)),
+nearest AS ({_nearest_sql('SELECT * FROM pts')}),
+placedays AS (
+  SELECT lat_municipio, lon_municipio, data_notificacao, count(*) AS cases FROM prepared
+  WHERE lat_municipio IS NOT NULL AND lon_municipio IS NOT NULL AND data_notificacao IS NOT NULL
+  GROUP BY ALL),
+bounds AS (
+  SELECT n.station_id, min(pd.data_notificacao) AS first_day, max(pd.data_notificacao) AS last_day,
+         count(DISTINCT pd.data_notificacao) AS case_days,
+         count(DISTINCT (pd.lat_municipio, pd.lon_municipio)) AS places
+  FROM placedays pd JOIN nearest n
+    ON pd.lat_municipio = n.lat_municipio AND pd.lon_municipio = n.lon_municipio
+  GROUP BY n.station_id),
+inrange AS (
+  SELECT o.station_id, o.obs_date, o.tavg AS temperatura_media, o.prcp AS precipitacao
+  FROM obs o JOIN bounds b ON o.station_id = b.station_id AND o.obs_date BETWEEN b.first_day AND b.last_day),
+enriched AS (
+  SELECT n.station_id, p.data_notificacao, p.lat_municipio, p.lon_municipio, p.ano_notificacao,
+         p.nome_municipio, p.uf, p.nome_estado, p.regiao, p.idade, p.sexo, p.gestante,
+         p.classificacao_final, p.criterio_confirmacao, p.foi_hospitalizado, p.evolucao_caso,
+         p.e_doenca_trabalho, p.suspeita_clinica_chik, p.data_investigacao, p.data_sorologia,
+         p.resultado_sorologia, p.data_chik_s1, p.resultado_chik_1, p.data_chik_s2,
+         p.resultado_chik_2, p.id_uf_infeccao, o.tavg AS temperatura_media, o.prcp AS precipitacao,
+         p.codigo_ibge
+  FROM prepared p
+  LEFT JOIN nearest n ON p.lat_municipio = n.lat_municipio AND p.lon_municipio = n.lon_municipio
+  LEFT JOIN obs o ON o.station_id = n.station_id AND o.obs_date = p.data_notificacao)"""
+
+CASES_AND_WEATHER_CTES_SQL = f"{CASES_CTES_SQL},\n{OBSERVATIONS_CTES_SQL},\n{STATION_CTES_SQL}"
+
+_ENRICHED_COLUMNS_SQL = ", ".join(ENRICHED_COLUMNS)
+
+DAILY_WEATHER_OBSERVATIONS_SQL = f"WITH {OBSERVATIONS_CTES_SQL}\nSELECT * FROM obs"
+STREAMING_WEATHER_OBSERVATIONS_SQL = (
+    f"WITH {OBSERVATIONS_CTES_SQL}\nSELECT station_id, obs_date, tavg, tmin, tmax, prcp FROM obs")
+DISTINCT_PLACE_DAYS_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT * FROM placedays"
+NEAREST_STATION_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT * FROM nearest"
+PLACES_WITHOUT_STATION_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT p.lat_municipio, p.lon_municipio, count(*) AS cases "
+    f"FROM prepared p JOIN pts ON p.lat_municipio = pts.lat_municipio AND p.lon_municipio = pts.lon_municipio "
+    f"WHERE NOT EXISTS (SELECT 1 FROM cand) GROUP BY ALL")
+MUNICIPALITY_STATION_MAP_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL},\n"
+    f"gp AS (SELECT * FROM geo WHERE lat_municipio IS NOT NULL AND lon_municipio IS NOT NULL "
+    f"AND NOT isnan(lat_municipio) AND NOT isnan(lon_municipio)),\n"
+    f"gn AS ({_nearest_sql('SELECT DISTINCT lat_municipio, lon_municipio FROM gp')})\n"
+    f"SELECT gp.id_municipio_6_digitos, gn.station_id, gn.distance_km FROM gp JOIN gn "
+    f"ON gp.lat_municipio = gn.lat_municipio AND gp.lon_municipio = gn.lon_municipio")
+STATION_CASE_DATE_BOUNDS_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT * FROM bounds"
+WEATHER_IN_CASE_RANGE_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT * FROM inrange"
+STATIONS_WITHOUT_WEATHER_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT b.station_id, b.first_day, b.last_day, "
+    f"(SELECT count(*) FROM obs o WHERE o.station_id = b.station_id) AS observations_any FROM bounds b "
+    f"WHERE NOT EXISTS (SELECT 1 FROM inrange r WHERE r.station_id = b.station_id)")
+ENRICH_CASES_WITH_WEATHER_SQL = f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT {_ENRICHED_COLUMNS_SQL} FROM enriched"
+CASES_WITHOUT_WEATHER_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT e.station_id, CAST(date_trunc('month', e.data_notificacao) AS DATE) "
+    f"AS Mes, count(*) AS cases FROM enriched e WHERE e.station_id IS NOT NULL AND e.data_notificacao IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM obs o WHERE o.station_id = e.station_id AND o.obs_date = e.data_notificacao) "
+    f"GROUP BY ALL")
