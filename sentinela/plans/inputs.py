@@ -4,7 +4,9 @@ lazy DataFrame that several jobs start from."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sentinela.functions import codebooks
 from sentinela.operators.cases import attach_geography, cases_in_municipalities, clean_cases, is_confirmed
 from sentinela.operators.geography import geography_dimension
 from sentinela.sources.extracts import union_extracts
@@ -32,12 +34,21 @@ def prepared_cases(src: TableSource, keep=()) -> DataFrame:
 
 
 def confirmed_cases(src: TableSource) -> DataFrame:
-    return prepared_cases(src).where(is_confirmed())
+    """Prepared rows of confirmed cases.
 
+    Filters on the typed code (13) before decoding, which is the same rows as
+    the 'Chikungunya' label: the code filter reaches the Parquet reader for
+    integer-typed extracts and skips the decoding of every other row."""
+    typed = typed_cases(src).where(F.col("CLASSI_FIN") == F.lit(codebooks.CONFIRMED_CODE))
+    return attach_geography(clean_cases(typed), geography(src))
 
-def municipal_cases(src: TableSource) -> DataFrame:
+
+def municipal_cases(src: TableSource, confirmed_only: bool = False) -> DataFrame:
     """Cleaned cases matched exactly to a geography key (unmatched left out)."""
-    return cases_in_municipalities(clean_cases(typed_cases(src)), geography(src))
+    typed = typed_cases(src)
+    if confirmed_only:
+        typed = typed.where(F.col("CLASSI_FIN") == F.lit(codebooks.CONFIRMED_CODE))
+    return cases_in_municipalities(clean_cases(typed), geography(src))
 
 
 # ---------------------------------------------------------------------------

@@ -171,7 +171,7 @@ def imported_cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed cases per notifying state, and how many were probably
     infected in another state."""
     src = source(spark, data_dir)
-    cases = municipal_cases(src).where(is_confirmed())
+    cases = municipal_cases(src, confirmed_only=True)
     infection = F.col("id_uf_infeccao")
     counts = cases.groupBy("codigo_uf").agg(
         F.count(F.lit(1)).alias("confirmed"),
@@ -188,8 +188,8 @@ def top_municipalities_by_year(spark: SparkSession, data_dir: str, top: int = 10
 
     Counted per (year, municipality) first; the rank window then sorts at most
     one row per municipality within each year."""
-    cases = municipal_cases(source(spark, data_dir)).where(
-        is_confirmed() & F.col("data_notificacao").isNotNull())
+    cases = municipal_cases(source(spark, data_dir), confirmed_only=True).where(
+        F.col("data_notificacao").isNotNull())
     counts = cases.groupBy(F.year("data_notificacao").alias("ano"), "id_municipio",
                            "nome_municipio", "uf").agg(F.count(F.lit(1)).alias("cases"))
     w = Window.partitionBy("ano").orderBy(F.col("cases").desc(), F.col("id_municipio").asc())
@@ -201,7 +201,7 @@ def top_municipalities_by_year(spark: SparkSession, data_dir: str, top: int = 10
 def approx_active_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct municipalities with confirmed cases per
     region and month (HyperLogLog++, 1% relative standard deviation)."""
-    cases = municipal_cases(source(spark, data_dir)).where(is_confirmed())
+    cases = municipal_cases(source(spark, data_dir), confirmed_only=True)
     return (cases.where(F.col("data_notificacao").isNotNull())
             .groupBy("regiao", month_start("data_notificacao").alias("Mes"))
             .agg(F.approx_count_distinct("id_municipio", APPROX_DISTINCT_RSD).alias("municipalities")))

@@ -41,7 +41,7 @@ def state_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _municipal_confirmed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    cases = municipal_cases(source(spark, data_dir)).where(is_confirmed())
+    cases = municipal_cases(source(spark, data_dir), confirmed_only=True)
     return monthly_counts(cases, by=["id_municipio"])
 
 
@@ -51,7 +51,7 @@ def municipality_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame
     Counted first (partial aggregation before the shuffle, so the very large
     municipality costs one row per month), then named from the geography."""
     src = source(spark, data_dir)
-    cases = municipal_cases(src).where(is_confirmed())
+    cases = municipal_cases(src, confirmed_only=True)
     counts = monthly_counts(cases, by=["id_municipio", "nome_municipio", "uf"])
     return counts.select("id_municipio", "Mes", "nome_municipio", "uf", "y")
 

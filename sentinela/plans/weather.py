@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.columns import is_finite_position, month_start
 from sentinela.operators.joins import bounded_broadcast
+from sentinela.operators.lineage import materialize
 from sentinela.operators.nearest import nearest_station as nearest_station_op
 from sentinela.operators.nearest import positions_without_station
 from sentinela.operators.weather import daily_observations
@@ -53,8 +54,11 @@ def case_positions(cases: DataFrame) -> DataFrame:
 
 
 def station_map(cases: DataFrame, stations: DataFrame, eps: float = 0.0, delta_km: float = 0.0) -> DataFrame:
-    """Nearest station of every case position (dated cases only)."""
-    return nearest_station_op(case_positions(cases), stations, eps, delta_km)
+    """Nearest station of every case position (dated cases only).
+
+    Materialised once (one row per position, bounded by the geography
+    dimension): it feeds several joins and size checks."""
+    return materialize(nearest_station_op(case_positions(cases), stations, eps, delta_km))
 
 
 def station_date_bounds(cases: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -11,23 +11,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from sentinela import __version__
-
-CHECKPOINT_CONF = "spark.checkpoint.dir"
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    Read from the session; when unset, it is derived from the warehouse folder
-    (shared storage on a cluster) and registered for RDD checkpoints too."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
+from sentinela.operators.lineage import checkpoint_root
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over one set of inputs: a rerun over the same
