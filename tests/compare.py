@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections import Counter
 
 import duckdb
 
@@ -19,26 +18,28 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) + 0.0
-    if isinstance(v, bool):
-        return v
+def _norm(v):
     if isinstance(v, datetime.datetime):
         return v.date().isoformat() if v.time() == datetime.time() else v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
-    if isinstance(v, int):
-        return v
     return v
 
 
-def normalise(rows, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _key(row):
+    exact = tuple(None if isinstance(v, float) else _norm(v) for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return (repr(exact), tuple((0, 0.0) if f is None or math.isnan(f) else (1, f) for f in floats))
+
+
+def _close(a, b, rel, abs_):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    return _norm(a) == _norm(b)
 
 
 def spark_rows(df):
@@ -49,11 +50,11 @@ def duck_rows(con, sql):
     return con.execute(sql).fetchall()
 
 
-def assert_same(spark_df, con, sql, digits=6):
-    got = normalise(spark_rows(spark_df), digits)
-    want = normalise(duck_rows(con, sql), digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}")
+def assert_same(spark_df, con, sql, rel=1e-9, abs_=1e-6):
+    """Same multiset of rows; floats equal within the given tolerance."""
+    got = sorted(spark_rows(spark_df), key=_key)
+    want = sorted(duck_rows(con, sql), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_close(a, b, rel, abs_) for a, b in zip(g, w)), (
+            f"row differs: got {g!r}, expected {w!r}")
