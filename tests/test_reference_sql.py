@@ -6,78 +6,16 @@ from __future__ import annotations
 
 import pytest
 
-from sentinela.plans import reference_sql, reports, series, stages, weather
-from sentinela.streaming import cases as streaming_cases
-from sentinela.streaming import weather as streaming_weather
+from sentinela.jobs import JOBS
+from sentinela.plans import reference_sql
 
 from compare import assert_same, duck
 
-JOBS = {
-    "prepare_cases": stages.prepare_cases,
-    "regional_monthly_counts": series.regional_monthly_counts,
-    "monthly_confirmed_series": series.monthly_confirmed_series,
-    "state_monthly_counts": series.state_monthly_counts,
-    "municipality_monthly_counts": series.municipality_monthly_counts,
-    "monthly_counts_by_classification": series.monthly_counts_by_classification,
-    "monthly_change_by_region": series.monthly_change_by_region,
-    "seasonal_features": series.national_features,
-    "seasonal_fit_coefficients": series.seasonal_fit_coefficients,
-    "fitted_values": series.fitted_values,
-    "forecast_national_cases": stages.forecast_national_cases,
-    "refresh_all_stages": stages.refresh_all_stages,
-    "forecast_timeline": series.forecast_timeline,
-    "excess_case_months": series.excess_case_months,
-    "forecast_evaluation": series.forecast_evaluation,
-    "rolling_origin_backtest": series.rolling_origin_backtest,
-    "regional_forecast": series.regional_forecast,
-    "state_forecast": series.state_forecast,
-    "municipality_forecast": series.municipality_forecast,
-    "regional_fit_coefficients": series.regional_fit_coefficients,
-    "streaming_prepare_cases": streaming_cases.streaming_prepare_cases,
-    "streaming_regional_monthly_counts": streaming_cases.streaming_regional_monthly_counts,
-    "case_kpis": reports.case_kpis,
-    "case_kpis_by_state": reports.case_kpis_by_state,
-    "cases_by_region": reports.cases_by_region,
-    "cases_by_age_band": reports.cases_by_age_band,
-    "age_sex_distribution": reports.age_sex_distribution,
-    "hospitalisation_by_age_band": reports.hospitalisation_by_age_band,
-    "outcome_by_age_band": reports.outcome_by_age_band,
-    "outcome_by_classification": reports.outcome_by_classification,
-    "classification_by_year": reports.classification_by_year,
-    "confirmation_criterion_by_state": reports.confirmation_criterion_by_state,
-    "lab_results_summary": reports.lab_results_summary,
-    "imported_cases_by_state": reports.imported_cases_by_state,
-    "top_municipalities_by_year": reports.top_municipalities_by_year,
-    "unmatched_municipality_codes": reports.unmatched_municipality_codes,
-    "geography_dimension": reports.geography_dimension_table,
-    "union_extracts": reports.union_extracts,
-    "extract_schema_check": reports.extract_schema_check,
-    "repeated_notification_rows": reports.repeated_notification_rows,
-    "monthly_weather_by_region": reports.monthly_weather_by_region,
-    "weather_correlation": reports.weather_correlation,
-    "weather_correlation_by_region": reports.weather_correlation_by_region,
-    "weather_coverage_by_region": reports.weather_coverage_by_region,
-    "station_monthly_climate": reports.station_monthly_climate,
-    "station_monthly_panel": reports.station_monthly_panel,
-    "quality_report": reports.quality_report,
-    "daily_weather_observations": weather.daily_weather_observations,
-    "streaming_weather_observations": streaming_weather.streaming_weather_observations,
-    "distinct_place_days": weather.distinct_place_days,
-    "nearest_station": weather.nearest_station,
-    "places_without_station": weather.places_without_station,
-    "municipality_station_map": weather.municipality_station_map,
-    "station_case_date_bounds": weather.station_case_date_bounds,
-    "weather_in_case_range": weather.weather_in_case_range,
-    "stations_without_weather": weather.stations_without_weather,
-    "enrich_cases_with_weather": stages.enrich_cases_with_weather,
-    "streaming_cases_with_weather": streaming_weather.streaming_cases_with_weather,
-    "cases_without_weather": weather.cases_without_weather,
-}
 SQL = reference_sql.reference_sql()
 
 
 def test_every_statement_has_a_job():
-    assert set(SQL) == set(JOBS)
+    assert set(SQL) <= set(JOBS)
 
 
 @pytest.fixture(scope="module")
