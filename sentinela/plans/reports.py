@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentinela.functions import codebooks as cb
 from sentinela.functions.columns import month_start
 from sentinela.operators.cases import is_confirmed
+from sentinela.operators.duplicates import repeated_rows
 from sentinela.operators.geography import geography_dimension
 from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.seasonal import monthly_counts
@@ -251,8 +252,7 @@ def repeated_notification_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     column, NULL equal to NULL), with the number of copies."""
     parts = []
     for year, df in sorted(source(spark, data_dir).extracts().items()):
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(
-            F.col("copies") > 1)
+        groups = repeated_rows(df)
         parts.append(groups.select(
             F.lit(extract_name(year)).alias("table_name"),
             F.col("NU_NOTIFIC").cast("string").alias("NU_NOTIFIC"),
