@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sentinela.functions.columns import is_finite_position
 from sentinela.operators.joins import bounded_broadcast
+from sentinela.operators.lineage import materialize
 from sentinela.operators.nearest import nearest_station
 from sentinela.operators.weather import (
     MEASURES,
@@ -71,15 +72,14 @@ def streaming_weather_observations(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def enrich_batch(cases: DataFrame, stations: DataFrame, observations: DataFrame) -> DataFrame:
-    """One micro-batch of prepared cases -> enriched rows plus ``_dated``.
+    """One micro-batch of prepared cases -> enriched rows.
 
     Every finite position of the batch gets its station by the nearest-station
     rule (the rule depends only on the position and the stations, so any batch
-    split gives the same station).  ``_dated`` marks rows that make their
-    position eligible; the final view drops stations of positions that never
-    had a dated case, as the batch job does."""
+    split gives the same station).  ``read_enriched`` later drops the station
+    of positions that never had a dated case, as the batch job does."""
     positions = cases.where(is_finite_position(*POSITION)).select(*POSITION).distinct()
-    with_station = attach_station(cases, nearest_station(positions, stations))
+    with_station = attach_station(cases, materialize(nearest_station(positions, stations)))
     obs = observations.select("station_id", F.col("obs_date").alias("data_notificacao"),
                               F.col("tavg").alias("temperatura_media"),
                               F.col("prcp").alias("precipitacao"))
@@ -96,18 +96,20 @@ def start_enrichment(spark: SparkSession, prepared_path: str, stations: DataFram
     Each batch writes to ``output/cases/batch_id=<id>`` and the positions it
     saw with a date to ``output/dated/batch_id=<id>``, overwriting on replay,
     so a restart from the checkpoint neither drops nor repeats a case."""
-    obs = observations.cache()
+    obs = materialize(observations)
     reader = spark.readStream.schema(spark.read.parquet(prepared_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(spark, prepared_path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         enrich_batch(batch, stations, obs).write.mode("overwrite").parquet(
             f"{output}/cases/batch_id={batch_id}")
         (batch.where(F.col("data_notificacao").isNotNull() & is_finite_position(*POSITION))
          .select(*POSITION).distinct()
          .write.mode("overwrite").parquet(f"{output}/dated/batch_id={batch_id}"))
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -74,3 +74,25 @@ def test_weather_stream_dedupes_and_stops_on_conflict(spark, small, scratch):
     query = start_observations(spark, f"{base}/in/*/*.parquet", f"{base}/obs", f"{base}/ck")
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
+
+
+def test_enrichment_stream_survives_restart(spark, small, scratch):
+    from sentinela.operators.weather import daily_observations
+    from sentinela.plans.weather import ENRICH_CASES_WITH_WEATHER_SQL
+    from sentinela.streaming.weather import read_enriched, start_enrichment
+
+    base = f"{scratch}/estream_{uuid.uuid4().hex[:6]}"
+    src = source(spark, small)
+    prepared = prepared_cases(src).withColumn("_late", F.rand(seed=3) < 0.4)
+    # Undated rows first: their positions get a station only if a dated case
+    # there arrives, in any batch.
+    early = prepared.where(~F.col("_late") | F.col("data_notificacao").isNull()).drop("_late")
+    late = prepared.where(F.col("_late") & F.col("data_notificacao").isNotNull()).drop("_late")
+    early.repartition(3).write.parquet(f"{base}/in/early")
+    obs = daily_observations(src.weather_fetches())
+    glob = f"{base}/in/*/*.parquet"
+    run(start_enrichment(spark, glob, src.stations(), obs, f"{base}/out", f"{base}/ck", max_files_per_trigger=1))
+    late.repartition(2).write.parquet(f"{base}/in/late")
+    run(start_enrichment(spark, glob, src.stations(), obs, f"{base}/out", f"{base}/ck", max_files_per_trigger=1))
+    run(start_enrichment(spark, glob, src.stations(), obs, f"{base}/out", f"{base}/ck"))
+    assert_same(read_enriched(spark, f"{base}/out"), duck(small), ENRICH_CASES_WITH_WEATHER_SQL)
