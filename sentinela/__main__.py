@@ -9,6 +9,7 @@ from sentinela.jobs import JOBS
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run it."""
     parser = argparse.ArgumentParser(prog="sentinela")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

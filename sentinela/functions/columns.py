@@ -73,6 +73,7 @@ def month_start(date: str | Column) -> Column:
 
 
 def month_of_year(date: str | Column) -> Column:
+    """Calendar month of a DATE as a double, 1.0 to 12.0."""
     c = F.col(date) if isinstance(date, str) else date
     return F.month(c).cast("double")
 
@@ -83,6 +84,7 @@ def annual_sine(month: Column) -> Column:
 
 
 def annual_cosine(month: Column) -> Column:
+    """cos(2·pi·m/12) for a calendar month m given as double."""
     return F.cos(F.lit(2.0 * math.pi) * month / F.lit(12.0))
 
 

@@ -41,6 +41,7 @@ def monthly_counts(cases: DataFrame, by=(), date_col: str = "data_notificacao")
 
 
 def with_calendar_features(df: DataFrame, month_col: str = "Mes") -> DataFrame:
+    """Adds month of year, annual sine and annual cosine of ``month_col``."""
     m = month_of_year(month_col)
     return df.withColumns({
         "mes_do_ano": m,

@@ -14,6 +14,7 @@ from sentinela.sources.tables import TableSource, parquet_dir
 
 
 def source(spark: SparkSession, data_dir: str) -> TableSource:
+    """Raw tables stored as ``<data_dir>/<name>.parquet``."""
     return parquet_dir(spark, data_dir)
 
 
@@ -23,6 +24,7 @@ def typed_cases(src: TableSource) -> DataFrame:
 
 
 def geography(src: TableSource) -> DataFrame:
+    """The municipal geography dimension of a source."""
     return geography_dimension(src.municipalities(), src.states())
 
 
@@ -74,11 +76,13 @@ def _typed_select_sql(year: int) -> str:
 
 
 def date_sql(col: str) -> str:
+    """DuckDB expression: ``yyyyMMdd`` text to DATE by the stage-1 rule."""
     return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') "
             f"THEN CAST(try_strptime({col}, '%Y%m%d') AS DATE) END")
 
 
 def int_text_sql(col: str) -> str:
+    """DuckDB expression: integer text (optional surrounding spaces) to INTEGER."""
     return f"CASE WHEN regexp_full_match({col}, ' *[0-9]+ *') THEN TRY_CAST(trim({col}) AS INTEGER) END"
 
 

@@ -10,6 +10,7 @@ from sentinela.plans import inputs, reports, series, weather
 
 
 def reference_sql() -> dict[str, str]:
+    """Name -> DuckDB statement for every job that has one."""
     return {
         "prepare_cases": inputs.PREPARE_CASES_SQL,
         "regional_monthly_counts": series.REGIONAL_MONTHLY_COUNTS_SQL,

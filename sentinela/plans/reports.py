@@ -45,6 +45,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def count_if(cond: Column) -> Column:
+    """Number of rows where ``cond`` is true."""
     return F.count(F.when(cond, F.lit(1)))
 
 
@@ -92,27 +93,35 @@ def case_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case_kpis indicators per state abbreviation; 'Desconhecido' (unknown
+    municipality or state) is its own group."""
     return _kpis(prepared_cases(source(spark, data_dir)), by=["uf"])
 
 
 def cases_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases per region (NULL region its own row) and their share of
+    all confirmed cases."""
     counts = confirmed_cases(source(spark, data_dir)).groupBy("regiao").agg(
         F.count(F.lit(1)).alias("cases"))
     return counts.select("regiao", "cases", share_of().alias("share"))
 
 
 def cases_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases per ten-year age band and their share of all confirmed cases."""
     counts = confirmed_cases(source(spark, data_dir)).groupBy(
         age_band().alias("faixa_etaria")).agg(F.count(F.lit(1)).alias("cases"))
     return counts.select("faixa_etaria", "cases", share_of().alias("share"))
 
 
 def age_sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases per age band and decoded sex: the outbreak's population pyramid."""
     return confirmed_cases(source(spark, data_dir)).groupBy(
         age_band().alias("faixa_etaria"), "sexo").agg(F.count(F.lit(1)).alias("cases"))
 
 
 def hospitalisation_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age band: confirmed cases, hospitalised, known hospitalisation status,
+    and the hospitalisation rate among the known."""
     h = F.col("foi_hospitalizado")
     out = confirmed_cases(source(spark, data_dir)).groupBy(age_band().alias("faixa_etaria")).agg(
         F.count(F.lit(1)).alias("confirmed"),
@@ -123,6 +132,7 @@ def hospitalisation_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def outcome_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of confirmed cases per age band, with each outcome's share of its band."""
     counts = confirmed_cases(source(spark, data_dir)).groupBy(
         age_band().alias("faixa_etaria"), "evolucao_caso").agg(F.count(F.lit(1)).alias("cases"))
     return counts.select("faixa_etaria", "evolucao_caso", "cases",
@@ -130,6 +140,7 @@ def outcome_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes within each final classification, with each outcome's share of it."""
     counts = prepared_cases(source(spark, data_dir)).groupBy(
         "classificacao_final", "evolucao_caso").agg(F.count(F.lit(1)).alias("cases"))
     return counts.select("classificacao_final", "evolucao_caso", "cases",
@@ -137,11 +148,13 @@ def outcome_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications per raw notification year and final classification."""
     return prepared_cases(source(spark, data_dir)).groupBy(
         "ano_notificacao", "classificacao_final").agg(F.count(F.lit(1)).alias("cases"))
 
 
 def confirmation_criterion_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How confirmed cases were confirmed in each state, with shares per state."""
     counts = confirmed_cases(source(spark, data_dir)).groupBy("uf", "criterio_confirmacao").agg(
         F.count(F.lit(1)).alias("cases"))
     return counts.select("uf", "criterio_confirmacao", "cases", share_of(["uf"]).alias("share"))
@@ -244,6 +257,7 @@ def geography_dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence, type and usability of the 20 case fields in each yearly extract."""
     return schema_check_op(spark, source(spark, data_dir).extracts())
 
 
@@ -280,6 +294,8 @@ def _monthly_weather(enriched: DataFrame, by=()) -> DataFrame:
 
 
 def monthly_weather_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases per region and month with their case-weighted mean
+    temperature and precipitation."""
     return _monthly_weather(enriched_cases(spark, data_dir), ["regiao"])
 
 
@@ -309,10 +325,12 @@ def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_correlation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather_correlation statistics computed within each region."""
     return _correlations(_monthly_weather(enriched_cases(spark, data_dir), ["regiao"]), ["regiao"])
 
 
 def weather_coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: cases, and how many received a station and each weather measure."""
     out = enriched_cases(spark, data_dir).groupBy("regiao").agg(
         F.count(F.lit(1)).alias("cases"),
         F.count("station_id").alias("with_station"),

@@ -80,11 +80,14 @@ def refresh_all(src: TableSource, tables: StageTables = StageTables()) -> DataFr
 
 
 def prepare_cases(spark: SparkSession, data_dir: str, tables: StageTables = StageTables()) -> DataFrame:
+    """Stage 1 over the raw tables in ``data_dir``; writes and returns the prepared table."""
     return prepare(source(spark, data_dir), tables.prepared)
 
 
 def enrich_cases_with_weather(spark: SparkSession, data_dir: str,
                               tables: StageTables = StageTables()) -> DataFrame:
+    """Stages 1 and 2 over the raw tables; writes both tables and returns the
+    weather-enriched one."""
     src = source(spark, data_dir)
     prepare(src, tables.prepared)
     return enrich(src, tables.prepared, tables.enriched)
@@ -92,9 +95,12 @@ def enrich_cases_with_weather(spark: SparkSession, data_dir: str,
 
 def forecast_national_cases(spark: SparkSession, data_dir: str,
                             tables: StageTables = StageTables()) -> DataFrame:
+    """Stages 1 to 3 over the raw tables (stage 3 reads the table stage 2
+    wrote); returns the written forecast."""
     return refresh_all(source(spark, data_dir), tables)
 
 
 def refresh_all_stages(spark: SparkSession, data_dir: str,
                        tables: StageTables = StageTables()) -> DataFrame:
+    """Runs the three stages in order and returns the written forecast."""
     return refresh_all(source(spark, data_dir), tables)

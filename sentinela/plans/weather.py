@@ -135,6 +135,7 @@ def daily_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_place_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (position, notification day) of prepared cases with case counts."""
     return place_days(prepared_cases(source(spark, data_dir)))
 
 
@@ -171,12 +172,15 @@ def municipality_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_case_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last case day, distinct days and places per assigned station."""
     src = source(spark, data_dir)
     cases = prepared_cases(src)
     return station_date_bounds(cases, station_map(cases, src.stations()))
 
 
 def weather_in_case_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily observations each assigned station needs: from its first to its
+    last case day, both included."""
     src = source(spark, data_dir)
     cases = prepared_cases(src)
     bounds = station_date_bounds(cases, station_map(cases, src.stations()))

@@ -91,6 +91,7 @@ def extract_schema_check(spark: SparkSession, extracts: Mapping[int, DataFrame])
 
 
 def require_fields(name: str, schema: T.StructType) -> None:
+    """Raise ``MissingFieldError`` unless every case field is present."""
     present = set(schema.fieldNames())
     missing = [f for f in FIELD_NAMES if f not in present]
     if missing:

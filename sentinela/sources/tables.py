@@ -15,6 +15,7 @@ EXTRACT_YEARS = (2022, 2023, 2024, 2025)
 
 
 def extract_name(year: int) -> str:
+    """Table name of one yearly extract."""
     return f"notif_{year}"
 
 
@@ -52,8 +53,10 @@ class TableSource:
 
 
 def parquet_dir(spark: SparkSession, path: str) -> TableSource:
+    """Tables stored as ``<path>/<name>.parquet``."""
     return TableSource(spark, path)
 
 
 def catalog_db(spark: SparkSession, database: str = "") -> TableSource:
+    """Tables of a catalog database (the current one when empty)."""
     return TableSource(spark, database, catalog=True)

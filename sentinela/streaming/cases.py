@@ -24,6 +24,7 @@ from sentinela.streaming.locations import job_folder, stream_source_path
 
 
 def extract_path(data_dir: str, year: int) -> str:
+    """Location of one yearly extract under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{extract_name(year)}.parquet"
 
 

@@ -48,6 +48,8 @@ def observation_stream(fetches: DataFrame) -> DataFrame:
 def start_observations(spark: SparkSession, fetches_path: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
+    """Append each newly seen station-day observation to the parquet table at
+    ``output``; a changed observation stops the query."""
     reader = spark.readStream.schema(spark.read.parquet(fetches_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
