@@ -27,4 +27,9 @@ def materialize(df: DataFrame) -> DataFrame:
     read the saved rows instead of re-running the plan, and a lost executor
     cannot force a recomputation from the raw tables."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: an eager checkpoint counts the rows and then writes
+    # them, and without a cached copy the plan would run twice.
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
