@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions import codebooks
-from sentinela.operators.cases import attach_geography, cases_in_municipalities, clean_cases, is_confirmed
+from sentinela.operators.cases import attach_geography, cases_in_municipalities, clean_cases
 from sentinela.operators.geography import geography_dimension
 from sentinela.sources.extracts import union_extracts
 from sentinela.sources.tables import TableSource, parquet_dir

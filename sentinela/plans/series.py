@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentinela.operators.cases import is_confirmed
 from sentinela.operators.seasonal import (
     COEFFICIENTS,
     fit_seasonal_trend,
