@@ -73,7 +73,9 @@ def age_band(age: str = "idade") -> Column:
 # Indicators
 
 
-def _kpis(df: DataFrame, by=()) -> DataFrame:
+def kpis(df: DataFrame, by=()) -> DataFrame:
+    """Notified, confirmed, hospitalised and disease-death counts of any
+    prepared-case frame, with rates among confirmed cases, per ``by`` group."""
     conf = is_confirmed()
     out = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("notified"),
@@ -89,13 +91,13 @@ def _kpis(df: DataFrame, by=()) -> DataFrame:
 def case_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notified, confirmed, hospitalised and disease deaths nationwide, with
     hospitalisation and fatality rates among confirmed cases."""
-    return _kpis(prepared_cases(source(spark, data_dir)))
+    return kpis(prepared_cases(source(spark, data_dir)))
 
 
 def case_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case_kpis indicators per state abbreviation; 'Desconhecido' (unknown
     municipality or state) is its own group."""
-    return _kpis(prepared_cases(source(spark, data_dir)), by=["uf"])
+    return kpis(prepared_cases(source(spark, data_dir)), by=["uf"])
 
 
 def cases_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +287,9 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Weather reports over the enriched cases
 
 
-def _monthly_weather(enriched: DataFrame, by=()) -> DataFrame:
+def monthly_weather(enriched: DataFrame, by=()) -> DataFrame:
+    """Confirmed, dated cases per month (and ``by`` group) with case-weighted
+    mean temperature and precipitation."""
     cases = enriched.where(is_confirmed() & F.col("data_notificacao").isNotNull())
     return cases.groupBy(*by, month_start("data_notificacao").alias("Mes")).agg(
         F.count(F.lit(1)).alias("y"),
@@ -296,7 +300,7 @@ def _monthly_weather(enriched: DataFrame, by=()) -> DataFrame:
 def monthly_weather_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed cases per region and month with their case-weighted mean
     temperature and precipitation."""
-    return _monthly_weather(enriched_cases(spark, data_dir), ["regiao"])
+    return monthly_weather(enriched_cases(spark, data_dir), ["regiao"])
 
 
 def pearson(x: str, y: str) -> Column:
@@ -310,7 +314,8 @@ def pearson(x: str, y: str) -> Column:
     return F.when((F.count(xv) >= 2) & (vx > 0) & (vy > 0), corr)
 
 
-def _correlations(monthly: DataFrame, by=()) -> DataFrame:
+def weather_correlations(monthly: DataFrame, by=()) -> DataFrame:
+    """Pearson correlations between monthly cases, temperature and rain."""
     return monthly.groupBy(*by).agg(
         F.count(F.lit(1)).alias("months"),
         pearson("y", "temperature").alias("corr_cases_temperature"),
@@ -321,12 +326,12 @@ def _correlations(monthly: DataFrame, by=()) -> DataFrame:
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of monthly confirmed cases with case-weighted
     monthly temperature and rain, nationwide."""
-    return _correlations(_monthly_weather(enriched_cases(spark, data_dir)))
+    return weather_correlations(monthly_weather(enriched_cases(spark, data_dir)))
 
 
 def weather_correlation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather_correlation statistics computed within each region."""
-    return _correlations(_monthly_weather(enriched_cases(spark, data_dir), ["regiao"]), ["regiao"])
+    return weather_correlations(monthly_weather(enriched_cases(spark, data_dir), ["regiao"]), ["regiao"])
 
 
 def weather_coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
