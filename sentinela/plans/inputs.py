@@ -54,7 +54,7 @@ def municipal_cases(src: TableSource, confirmed_only: bool = False) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the prepared cases, used by tests as an
+# The prepared cases in DuckDB SQL, used by tests as an
 # independent statement of the stage-1 rules.  Tables are views named as the
 # raw tables.  Labels are written out by hand here on purpose.
 

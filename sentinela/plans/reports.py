@@ -404,7 +404,7 @@ def regional_counts_for(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), over the prepared and enriched CTEs.
+# The same results in DuckDB SQL, for tests, over the prepared and enriched CTEs.
 
 _CONF = "classificacao_final = 'Chikungunya'"
 _BAND_SQL = ("CASE WHEN idade IS NULL OR idade < 0 OR idade > 120 THEN 'Desconhecida' "

@@ -222,7 +222,7 @@ def municipality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  The least-squares fit is restated with DuckDB's
+# The same results in DuckDB SQL, for tests.  The least-squares fit is restated with DuckDB's
 # covariance aggregates and Cramer's rule; fit quality and residual figures
 # are computed from explicit residuals.
 

@@ -1,4 +1,5 @@
-"""Query name -> DuckDB reference SQL over the raw tables (as views).
+"""Query name -> the same result stated in DuckDB SQL over the raw tables
+(registered as views under their names).
 
 Each statement lives beside the job it restates; this module only indexes
 them for tests.  Jobs whose result is not fixed by rule (random forest,
@@ -9,7 +10,7 @@ from __future__ import annotations
 from sentinela.plans import inputs, reports, series, weather
 
 
-def reference_sql() -> dict[str, str]:
+def check_sql() -> dict[str, str]:
     """Name -> DuckDB statement for every job that has one."""
     return {
         "prepare_cases": inputs.PREPARE_CASES_SQL,

@@ -217,7 +217,7 @@ def cases_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  The nearest station is found by brute force over
+# The same results in DuckDB SQL, for tests.  The nearest station is found by brute force over
 # every (position, station) pair, which is fine for test-sized tables and
 # independent of the grid search above.
 

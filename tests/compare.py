@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL."""
+"""Comparison of Spark results with the same query stated in DuckDB SQL."""
 
 from __future__ import annotations
 

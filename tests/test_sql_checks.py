@@ -1,5 +1,5 @@
-"""Every job with a reference statement returns exactly the rows of its
-DuckDB SQL, on the small tables and on the copy with odd rows (NULLs,
+"""Every job with a DuckDB statement returns exactly the rows of that
+statement, on the small tables and on the copy with odd rows (NULLs,
 repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -7,11 +7,11 @@ from __future__ import annotations
 import pytest
 
 from sentinela.jobs import JOBS
-from sentinela.plans import reference_sql
+from sentinela.plans import sql_checks
 
 from compare import assert_same, duck
 
-SQL = reference_sql.reference_sql()
+SQL = sql_checks.check_sql()
 
 
 def test_every_statement_has_a_job():
@@ -25,6 +25,6 @@ def connections(small, odd):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference(spark, connections, small, odd, name, which):
+def test_matches_sql(spark, connections, small, odd, name, which):
     data_dir = small if which == "small" else odd
     assert_same(JOBS[name](spark, data_dir), connections[data_dir], SQL[name])
