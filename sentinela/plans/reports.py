@@ -100,53 +100,88 @@ def case_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis(prepared_cases(source(spark, data_dir)), by=["uf"])
 
 
+def region_distribution(confirmed: DataFrame) -> DataFrame:
+    """Cases per region (NULL its own row) and each region's share."""
+    counts = confirmed.groupBy("regiao").agg(F.count(F.lit(1)).alias("cases"))
+    return counts.select("regiao", "cases", share_of().alias("share"))
+
+
+def age_band_distribution(confirmed: DataFrame) -> DataFrame:
+    """Cases per ten-year age band and each band's share."""
+    counts = confirmed.groupBy(age_band().alias("faixa_etaria")).agg(F.count(F.lit(1)).alias("cases"))
+    return counts.select("faixa_etaria", "cases", share_of().alias("share"))
+
+
+def age_sex_pyramid(confirmed: DataFrame) -> DataFrame:
+    """Cases per age band and decoded sex."""
+    return confirmed.groupBy(age_band().alias("faixa_etaria"), "sexo").agg(
+        F.count(F.lit(1)).alias("cases"))
+
+
+def hospitalisation_by_band(confirmed: DataFrame) -> DataFrame:
+    """Per age band: cases, hospitalised, known status and the rate among the known."""
+    h = F.col("foi_hospitalizado")
+    out = confirmed.groupBy(age_band().alias("faixa_etaria")).agg(
+        F.count(F.lit(1)).alias("confirmed"),
+        count_if(h == cb.HOSPITALISED_YES).alias("hospitalised"),
+        count_if(h.isin(cb.HOSPITALISED_YES, cb.HOSPITALISED_NO)).alias("known"))
+    return out.select("faixa_etaria", "confirmed", "hospitalised", "known",
+                      ratio(F.col("hospitalised"), F.col("known")).alias("rate"))
+
+
+def shares_within(cases: DataFrame, group: str, category: str) -> DataFrame:
+    """Cases per (group, category) with each category's share of its group."""
+    counts = cases.groupBy(group, category).agg(F.count(F.lit(1)).alias("cases"))
+    return counts.select(group, category, "cases", share_of([group]).alias("share"))
+
+
+def lab_results(cases: DataFrame) -> DataFrame:
+    """Results of the three laboratory tests, with dated and confirmed counts.
+
+    The three tests are stacked with ``stack`` (one pass over the cases, three
+    rows out per case) and aggregated once."""
+    stacked = cases.select(
+        is_confirmed().alias("_conf"),
+        F.expr("stack(3, 'sorologia', resultado_sorologia, data_sorologia, "
+               "'chik_1', resultado_chik_1, data_chik_s1, "
+               "'chik_2', resultado_chik_2, data_chik_s2) AS (test, resultado, test_date)"))
+    return stacked.groupBy("test", "resultado").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count("test_date").alias("with_date"),
+        count_if(F.col("_conf")).alias("confirmed"))
+
+
 def cases_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed cases per region (NULL region its own row) and their share of
     all confirmed cases."""
-    counts = confirmed_cases(source(spark, data_dir)).groupBy("regiao").agg(
-        F.count(F.lit(1)).alias("cases"))
-    return counts.select("regiao", "cases", share_of().alias("share"))
+    return region_distribution(confirmed_cases(source(spark, data_dir)))
 
 
 def cases_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed cases per ten-year age band and their share of all confirmed cases."""
-    counts = confirmed_cases(source(spark, data_dir)).groupBy(
-        age_band().alias("faixa_etaria")).agg(F.count(F.lit(1)).alias("cases"))
-    return counts.select("faixa_etaria", "cases", share_of().alias("share"))
+    return age_band_distribution(confirmed_cases(source(spark, data_dir)))
 
 
 def age_sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed cases per age band and decoded sex: the outbreak's population pyramid."""
-    return confirmed_cases(source(spark, data_dir)).groupBy(
-        age_band().alias("faixa_etaria"), "sexo").agg(F.count(F.lit(1)).alias("cases"))
+    return age_sex_pyramid(confirmed_cases(source(spark, data_dir)))
 
 
 def hospitalisation_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age band: confirmed cases, hospitalised, known hospitalisation status,
     and the hospitalisation rate among the known."""
-    h = F.col("foi_hospitalizado")
-    out = confirmed_cases(source(spark, data_dir)).groupBy(age_band().alias("faixa_etaria")).agg(
-        F.count(F.lit(1)).alias("confirmed"),
-        count_if(h == cb.HOSPITALISED_YES).alias("hospitalised"),
-        count_if(h.isin(cb.HOSPITALISED_YES, cb.HOSPITALISED_NO)).alias("known"))
-    return out.select("faixa_etaria", "confirmed", "hospitalised", "known",
-                      ratio(F.col("hospitalised"), F.col("known")).alias("rate"))
+    return hospitalisation_by_band(confirmed_cases(source(spark, data_dir)))
 
 
 def outcome_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes of confirmed cases per age band, with each outcome's share of its band."""
-    counts = confirmed_cases(source(spark, data_dir)).groupBy(
-        age_band().alias("faixa_etaria"), "evolucao_caso").agg(F.count(F.lit(1)).alias("cases"))
-    return counts.select("faixa_etaria", "evolucao_caso", "cases",
-                         share_of(["faixa_etaria"]).alias("share"))
+    banded = confirmed_cases(source(spark, data_dir)).withColumn("faixa_etaria", age_band())
+    return shares_within(banded, "faixa_etaria", "evolucao_caso")
 
 
 def outcome_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes within each final classification, with each outcome's share of it."""
-    counts = prepared_cases(source(spark, data_dir)).groupBy(
-        "classificacao_final", "evolucao_caso").agg(F.count(F.lit(1)).alias("cases"))
-    return counts.select("classificacao_final", "evolucao_caso", "cases",
-                         share_of(["classificacao_final"]).alias("share"))
+    return shares_within(prepared_cases(source(spark, data_dir)), "classificacao_final", "evolucao_caso")
 
 
 def classification_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,26 +192,12 @@ def classification_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confirmation_criterion_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How confirmed cases were confirmed in each state, with shares per state."""
-    counts = confirmed_cases(source(spark, data_dir)).groupBy("uf", "criterio_confirmacao").agg(
-        F.count(F.lit(1)).alias("cases"))
-    return counts.select("uf", "criterio_confirmacao", "cases", share_of(["uf"]).alias("share"))
+    return shares_within(confirmed_cases(source(spark, data_dir)), "uf", "criterio_confirmacao")
 
 
 def lab_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results of the three laboratory tests, with dated and confirmed counts.
-
-    The three tests are stacked with ``stack`` (one pass over the cases, three
-    rows out per case) and aggregated once."""
-    cases = prepared_cases(source(spark, data_dir))
-    stacked = cases.select(
-        is_confirmed().alias("_conf"),
-        F.expr("stack(3, 'sorologia', resultado_sorologia, data_sorologia, "
-               "'chik_1', resultado_chik_1, data_chik_s1, "
-               "'chik_2', resultado_chik_2, data_chik_s2) AS (test, resultado, test_date)"))
-    return stacked.groupBy("test", "resultado").agg(
-        F.count(F.lit(1)).alias("cases"),
-        F.count("test_date").alias("with_date"),
-        count_if(F.col("_conf")).alias("confirmed"))
+    """How the three laboratory tests came out across all notifications."""
+    return lab_results(prepared_cases(source(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -223,17 +244,23 @@ def approx_active_municipalities(spark: SparkSession, data_dir: str) -> DataFram
             .agg(F.approx_count_distinct("id_municipio", APPROX_DISTINCT_RSD).alias("municipalities")))
 
 
-def age_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count and approximate quartiles of age (0 to 120) among confirmed
-    cases per region; rank error at most n / 10 000."""
-    cases = confirmed_cases(source(spark, data_dir)).where(F.col("idade").between(0, 120))
+def age_quartiles(confirmed: DataFrame, by=("regiao",)) -> DataFrame:
+    """Exact count and approximate quartiles of age (0 to 120) per group; the
+    sketches merge across tasks, so no group is gathered in one place, and the
+    rank error is at most n / 10 000."""
+    cases = confirmed.where(F.col("idade").between(0, 120))
     q = F.percentile_approx("idade", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    out = cases.groupBy("regiao").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return out.select("regiao", "n", F.col("q")[0].cast("int").alias("q1"),
+    out = cases.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return out.select(*by, "n", F.col("q")[0].cast("int").alias("q1"),
                       F.col("q")[1].cast("int").alias("median"),
                       F.col("q")[2].cast("int").alias("q3"))
 
 
+def age_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate quartiles of age among confirmed cases per region."""
+    return age_quartiles(confirmed_cases(source(spark, data_dir)))
+
+
 def unmatched_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw municipality codes matching no geography key, NULL included, with
     their notifications and confirmed cases."""
@@ -334,18 +361,23 @@ def weather_correlation_by_region(spark: SparkSession, data_dir: str) -> DataFra
     return weather_correlations(monthly_weather(enriched_cases(spark, data_dir), ["regiao"]), ["regiao"])
 
 
-def weather_coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region: cases, and how many received a station and each weather measure."""
-    out = enriched_cases(spark, data_dir).groupBy("regiao").agg(
+def weather_coverage(enriched: DataFrame, by=("regiao",)) -> DataFrame:
+    """Per group: cases, and how many received a station and each weather measure."""
+    out = enriched.groupBy(*by).agg(
         F.count(F.lit(1)).alias("cases"),
         F.count("station_id").alias("with_station"),
         F.count("temperatura_media").alias("with_temperature"),
         F.count("precipitacao").alias("with_rain"))
-    return out.select("regiao", "cases", "with_station", "with_temperature", "with_rain",
+    return out.select(*by, "cases", "with_station", "with_temperature", "with_rain",
                       ratio(F.col("with_temperature"), F.col("cases")).alias("temperature_share"),
                       ratio(F.col("with_rain"), F.col("cases")).alias("rain_share"))
 
 
+def weather_coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: cases, and how many received a station and each weather measure."""
+    return weather_coverage(enriched_cases(spark, data_dir))
+
+
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly climate of every station from its daily observations."""
     obs = daily_weather_observations(spark, data_dir)
