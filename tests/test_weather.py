@@ -25,6 +25,7 @@ def day(d, tavg, prcp=0.0, tmin=10.0, tmax=20.0):
 
 
 def fetches(spark, rows):
+    """Made-up fetch rows for the tests: (station, days) pairs."""
     t0 = datetime.datetime(2024, 2, 1)
     data = [(i, sid, t0, datetime.date(2024, 1, 1), datetime.date(2024, 1, 31), days)
             for i, (sid, days) in enumerate(rows)]
