@@ -8,14 +8,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder (shared storage on a cluster).
-
-    Read from the session; when unset, it is derived from the warehouse
-    folder and registered with the context."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    """The session's shared checkpoint folder, stable across applications.
+
+    Read from ``spark.checkpoint.dir``.  When only the context has a folder
+    (set with ``setCheckpointDir``, which appends a per-application id), its
+    parent is used; when neither is set, a folder under the warehouse is
+    registered.  The context always ends up with a folder for checkpoints."""
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if not root and context_dir:
+        root = context_dir.rstrip("/").rsplit("/", 1)[0]
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

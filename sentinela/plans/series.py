@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentinela.operators.seasonal import (
     COEFFICIENTS,
     fit_seasonal_trend,
+    forecast_from_fit,
     forecast_series,
     monthly_counts,
     prediction,
@@ -108,12 +109,14 @@ def national_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual, fitted and forecast values as one long (serie, Mes, value) table."""
-    fitted = with_series_fit(national_features(spark, data_dir))
-    history = fitted.select(
+    """Actual, fitted and forecast values as one long (serie, Mes, value) table.
+
+    Fitted values and the forecast come from the same feature frame."""
+    features = national_features(spark, data_dir)
+    history = with_series_fit(features).select(
         "Mes", F.col("y").cast("double").alias("actual"), F.col("fitted"))
     long_history = history.unpivot("Mes", ["actual", "fitted"], "serie", "value")
-    forecast = national_forecast(spark, data_dir).select(
+    forecast = forecast_from_fit(fit_seasonal_trend(features)).select(
         F.lit("forecast").alias("serie"), "Mes", F.col("casos_previstos").alias("value"))
     return long_history.select("serie", "Mes", "value").unionByName(forecast)
 
