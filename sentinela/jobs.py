@@ -3,7 +3,7 @@ by configuration."""
 
 from __future__ import annotations
 
-from sentinela.plans import forest, reports, series, stages, weather
+from sentinela.plans import forest, reports, series, stages, surveillance, weather
 from sentinela.streaming import cases as streaming_cases
 from sentinela.streaming import weather as streaming_weather
 
@@ -67,6 +67,8 @@ JOBS = {
     "weather_in_case_range": weather.weather_in_case_range,
     "stations_without_weather": weather.stations_without_weather,
     "cases_without_weather": weather.cases_without_weather,
+    "reporting_delay_by_month": surveillance.reporting_delay_by_month,
+    "weekly_regional_counts": surveillance.weekly_regional_counts,
     "streaming_prepare_cases": streaming_cases.streaming_prepare_cases,
     "streaming_regional_monthly_counts": streaming_cases.streaming_regional_monthly_counts,
     "streaming_weather_observations": streaming_weather.streaming_weather_observations,

@@ -18,9 +18,10 @@ def source(spark: SparkSession, data_dir: str) -> TableSource:
     return parquet_dir(spark, data_dir)
 
 
-def typed_cases(src: TableSource) -> DataFrame:
-    """The four extracts stacked by name into the 20 typed fields."""
-    return union_extracts(src.extracts())
+def typed_cases(src: TableSource, extra_text=()) -> DataFrame:
+    """The four extracts stacked by name into the 20 typed fields (plus any
+    ``extra_text`` fields, as text)."""
+    return union_extracts(src.extracts(), extra_text)
 
 
 def geography(src: TableSource) -> DataFrame:
@@ -28,9 +29,12 @@ def geography(src: TableSource) -> DataFrame:
     return geography_dimension(src.municipalities(), src.states())
 
 
-def prepared_cases(src: TableSource, keep=()) -> DataFrame:
-    """Stage 1 as a lazy plan: the 25 prepared columns, one row per extract row."""
-    typed = typed_cases(src)
+def prepared_cases(src: TableSource, keep=(), extra_text=()) -> DataFrame:
+    """Stage 1 as a lazy plan: the 25 prepared columns, one row per extract row.
+
+    ``extra_text`` names further raw text fields to read; ``keep`` names the
+    typed or geography columns to carry after the prepared ones."""
+    typed = typed_cases(src, extra_text)
     cleaned = clean_cases(typed, [k for k in keep if k in typed.columns])
     return attach_geography(cleaned, geography(src), keep)
 

@@ -7,7 +7,7 @@ approximate answers) have none."""
 
 from __future__ import annotations
 
-from sentinela.plans import inputs, reports, series, weather
+from sentinela.plans import inputs, reports, series, surveillance, weather
 
 
 def check_sql() -> dict[str, str]:
@@ -72,4 +72,5 @@ def check_sql() -> dict[str, str]:
         "enrich_cases_with_weather": weather.ENRICH_CASES_WITH_WEATHER_SQL,
         "streaming_cases_with_weather": weather.ENRICH_CASES_WITH_WEATHER_SQL,
         "cases_without_weather": weather.CASES_WITHOUT_WEATHER_SQL,
+        "weekly_regional_counts": surveillance.WEEKLY_REGIONAL_COUNTS_SQL,
     }

@@ -109,13 +109,18 @@ def _text(df: DataFrame, name: str) -> F.Column:
     raise TypeError(f"field {name} must be text, not {dtype.simpleString()}")
 
 
-def typed_case_fields(df: DataFrame, year: int | None = None, name: str = "extract") -> DataFrame:
+def typed_case_fields(df: DataFrame, year: int | None = None, name: str = "extract",
+                      extra_text=()) -> DataFrame:
     """Project one extract to the 20 case fields: text unchanged, codes as INT.
 
-    Extra columns are ignored; a missing field raises ``MissingFieldError``.
-    ``source_year`` is added when ``year`` is given.
+    Other columns are ignored unless named in ``extra_text`` (kept as text);
+    a missing field raises ``MissingFieldError``.  ``source_year`` is added
+    when ``year`` is given.
     """
     require_fields(name, df.schema)
+    missing = [f for f in extra_text if f not in df.columns]
+    if missing:
+        raise MissingFieldError(f"{name} lacks field(s): {', '.join(missing)}")
     cols = []
     for field, kind in CASE_FIELDS:
         if kind == "code":
@@ -124,10 +129,12 @@ def typed_case_fields(df: DataFrame, year: int | None = None, name: str = "extra
             cols.append(_text(df, field).alias(field))
     if year is not None:
         cols.append(F.lit(year).cast("int").alias("source_year"))
+    cols.extend(_text(df, f).alias(f) for f in extra_text)
     return df.select(*cols)
 
 
-def union_extracts(extracts: Mapping[int, DataFrame]) -> DataFrame:
+def union_extracts(extracts: Mapping[int, DataFrame], extra_text=()) -> DataFrame:
     """UNION ALL of the typed extracts by column name; repeated rows are kept."""
-    typed = [typed_case_fields(df, year, extract_name(year)) for year, df in sorted(extracts.items())]
+    typed = [typed_case_fields(df, year, extract_name(year), extra_text)
+             for year, df in sorted(extracts.items())]
     return functools.reduce(DataFrame.unionByName, typed)
