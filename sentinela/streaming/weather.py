@@ -2,71 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sentinela.functions.columns import is_finite_position
+from sentinela.functions.columns import is_finite_position, month_start
 from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.lineage import materialize
 from sentinela.operators.nearest import nearest_station
 from sentinela.operators.weather import (
     MEASURES,
+    ConflictingObservationError,
     daily_observations,
     fetched_days,
     validate_observations,
 )
 from sentinela.plans.inputs import source
 from sentinela.plans.weather import ENRICHED_COLUMNS, POSITION, attach_station
+from sentinela.sources.sinks import path_exists
 from sentinela.streaming.cases import streaming_prepare_cases
-from sentinela.streaming import first_seen
 from sentinela.streaming.locations import job_folder, stream_source_path
 
-cloudpickle.register_pickle_by_value(first_seen)
-
-OBSERVATION_SCHEMA = T.StructType([
-    T.StructField("station_id", T.StringType()),
-    T.StructField("obs_date", T.DateType()),
-    *[T.StructField(m, T.DoubleType()) for m in MEASURES],
-])
-_STATE_SCHEMA = T.StructType([T.StructField(m, T.DoubleType()) for m in MEASURES])
+OBSERVATION_KEY = ["station_id", "obs_date"]
 
 
 def observation_stream(fetches: DataFrame) -> DataFrame:
-    """Daily observations from a stream of fetches, each station-day once.
-
-    The state keeps one small row per station-day ever seen (no watermark: a
-    day re-fetched more than a year later is still recognised)."""
+    """Distinct daily observations from a stream of fetches.
+
+    ``dropDuplicates`` on the whole observation (NaN read as NULL, NULL equal
+    to NULL) keeps one small state row per observation ever seen, with no
+    watermark, so an exact repeat is never emitted again, even when a month
+    is re-fetched more than a year later.  A station-day that comes back with
+    other values is emitted and caught by the batch check of
+    ``start_observations``."""
     days = fetched_days(fetches).drop("fetch_id")
-    return days.groupBy("station_id", "obs_date").applyInPandasWithState(
-        first_seen.first_seen, OBSERVATION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return days.dropDuplicates([*OBSERVATION_KEY, *MEASURES])
+
+
+def _check_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: int) -> None:
+    """Raise when a station-day of this batch has two observations, or was
+    already stored by an earlier batch (any stored value differs, since exact
+    repeats never reach here).  The earlier batches are read only for the
+    months this batch touches (partition pruning on ``month``)."""
+    twice = batch.groupBy(*OBSERVATION_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    clash = twice.select(*OBSERVATION_KEY).limit(1).collect()
+    if not clash and path_exists(spark, output):
+        months = [r.month for r in batch.select("month").distinct().collect()]
+        stored = (spark.read.parquet(output)
+                  .where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+                  .select(*OBSERVATION_KEY))
+        clash = batch.select(*OBSERVATION_KEY).join(stored, OBSERVATION_KEY, "left_semi").limit(1).collect()
+    if clash:
+        raise ConflictingObservationError(
+            f"station {clash[0].station_id} on {clash[0].obs_date} has a different observation")
 
 
 def start_observations(spark: SparkSession, fetches_path: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Append each newly seen station-day observation to the parquet table at
-    ``output``; a changed observation stops the query."""
+    """Append each newly seen station-day observation to the table at
+    ``output``; a changed observation stops the query before it is written.
+
+    Each micro-batch is written to ``output/batch_id=<id>`` (partitioned by
+    month), replacing that folder on a replay, so a restart from the
+    checkpoint neither drops nor repeats an observation."""
     reader = spark.readStream.schema(spark.read.parquet(fetches_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (observation_stream(reader.parquet(stream_source_path(spark, fetches_path))).writeStream
-              .format("parquet").option("path", output)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    stream = observation_stream(reader.parquet(stream_source_path(spark, fetches_path)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("month", month_start("obs_date")).persist()
+        _check_batch(spark, batch, output, batch_id)
+        batch.write.mode("overwrite").partitionBy("month").parquet(f"{output}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_observations(spark: SparkSession, output: str) -> DataFrame:
+    """The observation table written by ``start_observations``."""
+    return spark.read.parquet(output).select(*OBSERVATION_KEY, *MEASURES)
+
+
 def streaming_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every available weather fetch as a stream and return the
     observation table it appended to."""
     path = f"{data_dir.rstrip('/')}/weather_fetches.parquet"
     folder = job_folder(spark, "streaming_weather_observations", data_dir)
     start_observations(spark, path, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return read_observations(spark, f"{folder}/table")
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from sentinela.plans.inputs import PREPARE_CASES_SQL, geography, prepared_cases,
 from sentinela.plans.weather import daily_weather_observations
 from sentinela.sources.tables import EXTRACT_YEARS, extract_name
 from sentinela.streaming.cases import read_latest_counts, start_prepare, start_regional_counts
-from sentinela.streaming.weather import start_observations
+from sentinela.streaming.weather import read_observations, start_observations
 
 from compare import assert_same, duck
 
@@ -62,7 +62,7 @@ def test_weather_stream_dedupes_and_stops_on_conflict(spark, small, scratch):
     # The same fetches again, as a late re-fetch: nothing new is written.
     fetches.coalesce(1).write.parquet(f"{base}/in/b")
     run(start_observations(spark, f"{base}/in/*/*.parquet", f"{base}/obs", f"{base}/ck"))
-    got = spark.read.parquet(f"{base}/obs")
+    got = read_observations(spark, f"{base}/obs")
     want = daily_weather_observations(spark, small).drop("fetches")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
