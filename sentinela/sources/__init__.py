@@ -1 +1,2 @@
-"""sources"""
+"""Input tables (Parquet folders or catalog databases), the yearly extract
+schema rules, and table sinks."""
