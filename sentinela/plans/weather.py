@@ -47,18 +47,23 @@ def place_days(cases: DataFrame) -> DataFrame:
 
 
 def case_positions(cases: DataFrame) -> DataFrame:
-    """Distinct positions of cases having both coordinates and a date."""
+    """Distinct positions of cases having both coordinates and a date, with
+    the first and last such case day at each position."""
     return (cases.where(F.col("data_notificacao").isNotNull()
                         & is_finite_position("lat_municipio", "lon_municipio"))
-            .select(*POSITION).distinct())
+            .groupBy(*POSITION).agg(F.min("data_notificacao").alias("first_day"),
+                                    F.max("data_notificacao").alias("last_day")))
 
 
 def station_map(cases: DataFrame, stations: DataFrame, eps: float = 0.0, delta_km: float = 0.0) -> DataFrame:
-    """Nearest station of every case position (dated cases only).
+    """Nearest station of every case position (dated cases only), with the
+    position's first and last case day.
 
     Materialised once (one row per position, bounded by the geography
     dimension): it feeds several joins and size checks."""
-    return materialize(nearest_station_op(case_positions(cases), stations, eps, delta_km))
+    spans = case_positions(cases)
+    nearest = nearest_station_op(spans, stations, eps, delta_km)
+    return materialize(nearest.join(spans, POSITION, "inner"))
 
 
 def station_date_bounds(cases: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -96,14 +101,22 @@ def attach_weather(cases: DataFrame, assigned: DataFrame, observations: DataFram
                    keep=()) -> DataFrame:
     """Every case with its station and that station's same-day measures.
 
-    Weather is first cut to the assigned stations (a semi-join on a bounded,
-    broadcast id list); if what remains is small it is broadcast, else both
-    sides shuffle on (station_id, day) and adaptive execution splits skewed
-    keys.  Row count is preserved: observations are unique per station-day
+    Weather is first cut to the assigned stations and, for each, to the days
+    from its first to its last case (a semi-join on a bounded, broadcast list
+    of spans, which only drops days no case can match); if what remains is
+    small it is broadcast, else both sides shuffle on (station_id, day) and
+    adaptive execution splits skewed keys.  Row count is preserved: observations are unique per station-day
     and positions unique in the map."""
     with_station = attach_station(cases, assigned)
-    ids = bounded_broadcast(assigned.select("station_id").distinct())
-    needed = observations.join(ids, "station_id", "left_semi")
+    if {"first_day", "last_day"} <= set(assigned.columns):
+        spans = bounded_broadcast(assigned.groupBy("station_id").agg(
+            F.min("first_day").alias("_lo"), F.max("last_day").alias("_hi")))
+        cond = ((observations["station_id"] == spans["station_id"])
+                & observations["obs_date"].between(spans["_lo"], spans["_hi"]))
+        needed = observations.join(spans, cond, "left_semi")
+    else:
+        ids = bounded_broadcast(assigned.select("station_id").distinct())
+        needed = observations.join(ids, "station_id", "left_semi")
     obs = bounded_broadcast(
         needed.select("station_id", F.col("obs_date").alias("data_notificacao"),
                       F.col("tavg").alias("temperatura_media"), F.col("prcp").alias("precipitacao")),
@@ -142,7 +155,8 @@ def distinct_place_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest station of every dated case position."""
     src = source(spark, data_dir)
-    return station_map(prepared_cases(src), src.stations())
+    assigned = station_map(prepared_cases(src), src.stations())
+    return assigned.select(*POSITION, "station_id", "distance_km")
 
 
 def approx_nearest_station(spark: SparkSession, data_dir: str,
@@ -150,7 +164,8 @@ def approx_nearest_station(spark: SparkSession, data_dir: str,
     """A station within (1 + eps)·d + delta_km of the nearest, for every dated
     case position; cheaper than the exact search when stations are dense."""
     src = source(spark, data_dir)
-    return station_map(prepared_cases(src), src.stations(), eps, delta_km)
+    assigned = station_map(prepared_cases(src), src.stations(), eps, delta_km)
+    return assigned.select(*POSITION, "station_id", "distance_km")
 
 
 def places_without_station(spark: SparkSession, data_dir: str) -> DataFrame:
