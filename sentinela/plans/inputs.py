@@ -39,14 +39,16 @@ def prepared_cases(src: TableSource, keep=(), extra_text=()) -> DataFrame:
     return attach_geography(cleaned, geography(src), keep)
 
 
-def confirmed_cases(src: TableSource) -> DataFrame:
-    """Prepared rows of confirmed cases.
+def confirmed_cases(src: TableSource, keep=(), extra_text=()) -> DataFrame:
+    """Prepared rows of confirmed cases (``keep`` and ``extra_text`` as in
+    ``prepared_cases``).
 
     Filters on the typed code (13) before decoding, which is the same rows as
     the 'Chikungunya' label: the code filter reaches the Parquet reader for
     integer-typed extracts and skips the decoding of every other row."""
-    typed = typed_cases(src).where(F.col("CLASSI_FIN") == F.lit(codebooks.CONFIRMED_CODE))
-    return attach_geography(clean_cases(typed), geography(src))
+    typed = typed_cases(src, extra_text).where(F.col("CLASSI_FIN") == F.lit(codebooks.CONFIRMED_CODE))
+    cleaned = clean_cases(typed, [k for k in keep if k in typed.columns])
+    return attach_geography(cleaned, geography(src), keep)
 
 
 def municipal_cases(src: TableSource, confirmed_only: bool = False) -> DataFrame:

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.functions import codebooks as cb
 from sentinela.functions.columns import month_start, parse_compact_date
-from sentinela.plans.inputs import CASES_CTES_SQL, date_sql, prepared_cases, source, typed_cases
+from sentinela.plans.inputs import CASES_CTES_SQL, confirmed_cases, date_sql, source, typed_cases
 from sentinela.plans.reports import count_if, ratio
 
 DELAY_ACCURACY = 10_000
@@ -58,9 +57,9 @@ def weekly_regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed cases per region (NULL its own group) and epidemiological
     week, from the exported week text ``yyyyww`` (week 1 to 53); rows with
     another week text are left out."""
-    cases = prepared_cases(source(spark, data_dir), keep=("SEM_NOT",), extra_text=("SEM_NOT",))
+    cases = confirmed_cases(source(spark, data_dir), keep=("SEM_NOT",), extra_text=("SEM_NOT",))
     week = F.col("SEM_NOT")
-    valid = cases.where((F.col("classificacao_final") == F.lit(cb.CONFIRMED)) & week.rlike(_EPI_WEEK))
+    valid = cases.where(week.rlike(_EPI_WEEK))
     weeks = valid.select("regiao", F.substring(week, 1, 4).cast("int").alias("ano_epi"),
                          F.substring(week, 5, 2).cast("int").alias("semana_epi"))
     return (weeks.where(F.col("semana_epi").between(1, 53))
