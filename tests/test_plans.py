@@ -38,3 +38,9 @@ def test_reports_run_in_the_jvm(spark, small):
                 series.rolling_origin_backtest, weather.nearest_station):
         text = plan(job(spark, small))
         assert "Python" not in text and "CartesianProduct" not in text
+
+
+def test_enrichment_never_shuffles_cases_for_joins(spark, small):
+    text = plan(weather.enriched_cases(spark, small))
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+    assert text.count("BroadcastHashJoin") >= 3
