@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,15 +79,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
-def flat_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, "np.ndarray"]:
+def flat_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts`` in one array, and where each text's words begin
     (one entry more than there are texts)."""
-    import numpy as np
-
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    # Trimming comes first: it copies, and lower-casing misreads a slice of a longer array.
+    texts = pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
     offsets = offsets - offsets[0]
     blank = pc.equal(words, "")
