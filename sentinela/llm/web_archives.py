@@ -1,20 +1,21 @@
 """Web archives: WARC records stored in ZIP packages, written and read in parallel.
 
-A package follows the layout web-archive players use: ``archive/data.warc``
-with the records and ``indexes/index.cdxj`` with one line for each of them,
-both stored without compression, so that a record is a byte range of the
-package.  The reader finds the members through the ZIP or ZIP64 directory at
+A package follows the layout web-archive players use: ``archive/data.warc.gz``
+with the records, each compressed by itself, and ``indexes/index.cdxj`` with
+one line for each of them.  The ZIP only stores both, so that a record is a
+byte range of the package.  The reader finds the members through the ZIP or ZIP64 directory at
 the end of the file, reads the index and then just the ranges of the records;
 nothing is extracted.
 
 Packages are written by Spark's text writer, which reaches every file system
 Spark does and replaces the work of lost tasks.  It ends each row with a line
-feed; records and index lines end with one anyway, and the package's last one
-is its ZIP comment.  One partition becomes one package.
+feed, so the bytes are cut into rows where they hold one; the package's last
+byte is a line feed as well, its ZIP comment.  One partition becomes one package.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import re
@@ -26,11 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Shorter payloads are stored again rather than referred to.
 MIN_SHARED_BYTES = 100
 #: Neighbouring records are fetched together up to this many bytes.
 READ_BYTES = 4_000_000
+#: Packages are handed to the text writer in rows of about this size.
+ROW_BYTES = 500_000
 RECORD = "record_id string, url string, record_type string, refers_to string, payload_digest string, " \
          "payload_bytes long, payload binary"
 _UNKNOWN = 0xFFFFFFFF
@@ -65,7 +68,7 @@ def _record(row: dict) -> tuple[bytes, dict]:
         headers["WARC-Refers-To"] = f"<urn:capture:{row['first']}>"
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items()) + "\r\n"
-    data = head.encode() + block + b"\r\n\r\n"
+    data = gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
     return data, {"url": url, "filename": DATA, "length": len(data)}
 
 
@@ -88,7 +91,7 @@ def _directory(members: list[tuple[str, int, int, int]], at: int) -> bytes:
 
 
 def _package(rows: Iterable[dict]) -> Iterator[bytes]:
-    """The bytes of one package in parts that all end with a line feed."""
+    """The bytes of one package, part by part."""
     written, lines, members = 0, [], []
     name, begin, size, crc, lead = DATA, 0, 0, 0, _local_header(DATA)
 
@@ -112,13 +115,25 @@ def _package(rows: Iterable[dict]) -> Iterator[bytes]:
     yield lead + _directory(members, written + len(part) + len(lead))
 
 
+def _text_rows(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """Cut bytes that end with a line feed at line feeds, and leave those out."""
+    held = b""
+    for part in parts:
+        held += part
+        if len(held) > ROW_BYTES and (end := held.rfind(b"\n")) >= 0:
+            yield held[:end]
+            held = held[end + 1:]
+    if held:
+        yield held[:-1]
+
+
 def write_archives(captures: DataFrame, folder: str) -> None:
     """Write captures (``id``, ``url``, ``payload``) as packages into a new folder."""
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for start in range(0, batch.num_rows, 100)
                 for row in batch.slice(start, 100).to_pylist())
-        for part in _package(rows):
-            yield pa.RecordBatch.from_arrays([pa.array([part[:-1]], pa.binary())], ["part"])
+        for part in _text_rows(_package(rows)):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary())], ["part"])
 
     plan_records(captures).mapInArrow(packed, "part binary") \
         .select(F.col("part").cast("string")).write.option("lineSep", "\n").text(folder)
@@ -203,7 +218,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 lines = [json.loads(line.partition(b" ")[2]) for line in file.read_at(size, index).splitlines()]
                 for start, stop, group in _ranges(lines):
                     block = file.read_at(stop - start, data + start)
-                    rows = [_parsed(block[(at := line["offset"] - start):at + line["length"]]) for line in group]
+                    rows = [_parsed(gzip.decompress(block[(at := line["offset"] - start):at + line["length"]]))
+                            for line in group]
                     yield pa.RecordBatch.from_pylist(
                         [dict(zip(schema.names, row)) for row in rows], schema=schema)
 
