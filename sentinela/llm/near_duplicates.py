@@ -9,10 +9,10 @@ differ between registers, which lowers the variance, and a document is done as
 soon as its largest register is below the next rank.  Bands of the signature
 only propose pairs; each link is confirmed on the full shingle sets.
 
-Large groups of copies are never paired out: equal sets count once, a document
-whose shingles are largely its own can have no link and drops out, each bucket
+Large groups of copies are never paired out: equal sets count once, each bucket
 is compared with one central member, and only documents that this leaves in
-different groups are compared with each other.
+different groups are compared with each other, if a sketch of their sets shows
+that they can be similar enough at all.
 
 Defined cases: a text without words has an empty set, is linked with nothing
 and stays; one of fewer than five words has its whole sequence as one shingle;
@@ -32,6 +32,7 @@ from sentinela.llm.support import flat_words, saved, table, text_slices
 
 SHINGLE_WORDS = 5
 REGISTERS, BAND_ROWS = 128, 4  # misses a pair at the threshold once in 200,000
+SKETCH_LONGS = 16
 #: Links need 100 * intersection >= 75 * union.
 NUMERATOR, DENOMINATOR = 3, 4
 
@@ -112,14 +113,21 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """Columns doc and shingles."""
+    """Columns doc, shingles and sketch.
+
+    The sketch has the parity of each of many hash buckets.  Where two sketches
+    differ, so do the sets: a lower bound of the shingles that only one has."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1_000_000):
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(sets, pa.list_(pa.int64()))], ["doc", "shingles"])
+            sets = shingle_sets(batch.column("text"))
+            odd = [np.bincount((s % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+                   for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([np.packbits(bits).view(np.int64) for bits in odd], pa.list_(pa.int64()))],
+                ["doc", "shingles", "sketch"])
 
-    return docs.mapInArrow(rows, "doc long, shingles array<long>")
+    return docs.mapInArrow(rows, "doc long, shingles array<long>, sketch array<long>")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -153,9 +161,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .filter(DENOMINATOR * shared >= NUMERATOR * union).select("a", "b")
 
 
-def _can_link(shared: Column, size: Column, other: Column) -> Column:
-    """Can sets of these sizes be linked if they share at most ``shared``?"""
-    return (NUMERATOR + DENOMINATOR) * shared >= NUMERATOR * (size + other)
+def _may_link(size: Column, sketch: Column, other_size: Column, other_sketch: Column) -> Column:
+    """False only if the sketches rule a link out."""
+    differ = sum((F.bit_count(F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other_sketch, F.lit(i))))
+                  for i in range(SKETCH_LONGS)), F.lit(0))
+    return (DENOMINATOR + NUMERATOR) * differ <= (DENOMINATOR - NUMERATOR) * (size + other_size)
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -164,37 +174,30 @@ def groups(docs: DataFrame) -> DataFrame:
     known = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = known.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
     buckets = equal.select("doc", F.explode("bands").alias("band"))
-    crowded = buckets.groupBy("band").agg(F.min("doc").alias("x"), F.max("doc").alias("y")).filter("x < y")
-    buckets = saved(buckets.join(crowded.select("band"), "band"))
-
-    doubtful = buckets.select(F.col("doc").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(doubtful, "doc_id", "left_semi")
-    # Rows that share an id are one document; any of their sets may link it.
-    sets = saved(full_sets(texts.select(F.col("doc_id").alias("doc"), "text")).distinct())
-    own = (sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.min("doc").alias("doc"), F.max("doc").alias("other")).filter("doc = other")
-           .groupBy("doc").agg(F.count("*").alias("own")))
-    sizes = (sets.groupBy("doc").agg(F.max(F.size("shingles")).alias("size")).join(own, "doc", "left")
-             .select("doc", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")))
-    # Even a partner made of nothing but the common shingles has to be similar enough.
-    members = saved(buckets.join(sizes.filter(_can_link(F.col("common"), F.col("size"), F.col("common"))), "doc"))
-
-    centre = members.groupBy("band").agg(F.min_by("doc", F.struct(F.col("size") - F.col("common"), "doc")).alias("a"))
-    pairs = members.join(centre, "band").filter("a <> doc").select("a", F.col("doc").alias("b")).distinct()
+    crowded = buckets.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = saved(buckets.join(crowded, "band"))
+    # The document that shares its buckets with most others is the most central.
+    shares = saved(buckets.groupBy("doc").agg(F.sum("n").alias("shared")))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(shares, "doc", "left_semi")
+    sets = saved(full_sets(texts).distinct())
+    centre = buckets.join(shares, "doc").groupBy("band").agg(F.max_by("doc", F.struct("shared", "doc")).alias("a"))
+    pairs = buckets.join(centre, "band").filter("a <> doc").select("a", F.col("doc").alias("b")).distinct()
     links = saved(_linked(pairs, sets))
 
-    roots = connected(links)
-    placed = members.join(roots, "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    placed = buckets.join(connected(links), "doc", "left").select(
+        "band", "doc", F.coalesce("root", "doc").alias("root"))
     main = placed.join(centre, "band").filter("a = doc").select("band", F.col("root").alias("main"))
     placed = saved(placed.join(main, "band"))
-    aside = placed.filter("root <> main").select(
-        "band", *[F.col(name).alias(f"{name}_b") for name in ("doc", "root", "size", "common")])
-    crossing = placed.join(aside, (placed["band"] == aside["band"]) & (F.col("root") != F.col("root_b"))
-                           & ((F.col("root") == F.col("main")) | (F.col("doc") < F.col("doc_b")))
-                           & _can_link(F.least("common", "common_b"), F.col("size"), F.col("size_b")))
-    crossing = crossing.select(F.least("doc", "doc_b").alias("a"), F.greatest("doc", "doc_b").alias("b")).distinct()
-    more = _linked(crossing.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                                 ["a", "b"], "left_anti"), sets)
+    apart = placed.filter("root <> main")
+    known_sets = sets.select("doc", F.size("shingles").alias("size"), "sketch")
+    placed = placed.join(apart.select("band").distinct(), "band").join(known_sets, "doc")
+    apart = apart.join(known_sets, "doc").select(
+        "band", *[F.col(name).alias(f"{name}_b") for name in ("doc", "root", "size", "sketch")])
+    crossing = placed.join(apart, "band").filter(
+        (F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("doc") < F.col("doc_b")))
+        & _may_link(F.col("size"), F.col("sketch"), F.col("size_b"), F.col("sketch_b")))
+    more = _linked(crossing.select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct(), sets)
 
     same_set = known.join(equal.select("set_id", "n_shingles", "doc"), ["set_id", "n_shingles"]) \
         .select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
