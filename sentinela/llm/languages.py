@@ -111,36 +111,43 @@ def mixtures(texts: pa.Array, likelihood: np.ndarray) -> np.ndarray:
     return shares
 
 
-def identify(docs: DataFrame, languages: list[str], likelihood: np.ndarray) -> DataFrame:
-    """All columns of ``docs`` with a struct ``language`` of lang and share."""
-    kind = pa.struct([("lang", pa.string()), ("share", pa.float64())])
+def predict(texts: pa.Array, languages: list[str], likelihood: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Main language of each text and its share."""
+    names, share = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    if languages:
+        found = mixtures(texts, likelihood)
+        letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+        share = np.where(letters, np.minimum(found.max(axis=1), 1), 0)
+        names = [languages[best] if s > 0 else UNKNOWN for best, s in zip(found.argmax(axis=1), share)]
+    return names, share
+
 
+def identify(docs: DataFrame, languages: list[str], likelihood: np.ndarray) -> DataFrame:
+    """Columns doc_id, lang and share."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1_000_000):
-            texts = batch.column("text")
-            has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-            names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            if languages:
-                shares = mixtures(texts, likelihood)
-                for row in np.flatnonzero(has_letter & (shares.max(axis=1) > 0)):
-                    names[row], scores[row] = languages[shares[row].argmax()], float(min(1, shares[row].max()))
-            found = pa.StructArray.from_arrays([pa.array(names), pa.array(scores)], fields=list(kind))
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "language"])
+            names, share = predict(batch.column("text"), languages, likelihood)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(share)], ["doc_id", "lang", "share"])
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
-    return docs.mapInArrow(rows, f"{schema}, language struct<lang: string, share: double>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        rows, "doc_id long, lang string, share double")
 
 
 def keep_known_languages(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """The documents of which one language makes up at least ``min_share``."""
-    known = identify(docs, *fit(docs.select("doc_id", "text", "lang")))
-    return known.filter(F.col("language.share") >= min_share).drop("language")
+    """The documents of which one language makes up at least ``min_share``, with all columns."""
+    model = fit(docs.select("doc_id", "text", "lang"))
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=1_000_000):
+            yield batch.filter(pa.array(predict(batch.column("text"), *model)[1] >= min_share))
+
+    return docs.mapInArrow(rows, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; one in three is held out from training."""
     docs, held_out = table(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)
     model = fit(docs.filter(~held_out).select("doc_id", "text", "lang"))
-    return identify(docs.select("doc_id", "text"), *model).select(
-        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
-        F.col("language.share").alias("score"))
+    return identify(docs, *model).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), F.col("share").alias("score"))
