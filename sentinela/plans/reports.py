@@ -332,13 +332,14 @@ def monthly_weather_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation over rows where both are non-NULL; NULL when fewer
-    than 2 such rows or either is constant there (no division error)."""
+    than 2 such rows or either is constant there.  Means carry rounding noise,
+    so a range within it counts as constant."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xv = F.when(both, F.col(x).cast("double"))
     yv = F.when(both, F.col(y).cast("double"))
-    vx, vy = F.var_pop(xv), F.var_pop(yv)
-    corr = F.try_divide(F.covar_pop(xv, yv), F.sqrt(vx * vy))
-    return F.when((F.count(xv) >= 2) & (vx > 0) & (vy > 0), corr)
+    varies = lambda v: F.max(v) - F.min(v) > 1e-9 * F.greatest(F.max(F.abs(v)), F.lit(1e-3))
+    corr = F.try_divide(F.covar_pop(xv, yv), F.sqrt(F.var_pop(xv) * F.var_pop(yv)))
+    return F.when((F.count(xv) >= 2) & varies(xv) & varies(yv), corr)
 
 
 def weather_correlations(monthly: DataFrame, by=()) -> DataFrame:

@@ -20,7 +20,7 @@ from sentinela.operators.seasonal import monthly_counts
 from sentinela.plans.inputs import geography, source
 from sentinela.sources.extracts import typed_case_fields
 from sentinela.sources.tables import EXTRACT_YEARS, extract_name
-from sentinela.streaming.locations import job_folder, stream_source_path
+from sentinela.streaming.locations import KEEP_LATE_FILES, job_folder, stream_source_path
 
 
 def extract_path(data_dir: str, year: int) -> str:
@@ -35,7 +35,7 @@ def stream_extracts(spark: SparkSession, paths: dict[int, str], max_files_per_tr
     lacking a required field raises before the query starts."""
     parts = []
     for year, path in sorted(paths.items()):
-        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        reader = spark.readStream.options(**KEEP_LATE_FILES).schema(spark.read.parquet(path).schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         parts.append(typed_case_fields(reader.parquet(stream_source_path(spark, path)), year,

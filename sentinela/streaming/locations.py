@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 from sentinela import __version__
 from sentinela.operators.lineage import checkpoint_root
 
+#: Option of file streams: Spark skips files much older than the newest one it
+#: has seen, unless told how old an archive can be.
+KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over one set of inputs: a rerun over the same
     inputs resumes its own checkpoint, different inputs never mix."""

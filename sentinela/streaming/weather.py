@@ -21,7 +21,7 @@ from sentinela.plans.inputs import source
 from sentinela.plans.weather import ENRICHED_COLUMNS, POSITION, attach_station
 from sentinela.sources.sinks import path_exists
 from sentinela.streaming.cases import streaming_prepare_cases
-from sentinela.streaming.locations import job_folder, stream_source_path
+from sentinela.streaming.locations import KEEP_LATE_FILES, job_folder, stream_source_path
 
 OBSERVATION_KEY = ["station_id", "obs_date"]
 
@@ -48,7 +48,8 @@ def _check_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: i
     clash = twice.select(*OBSERVATION_KEY).limit(1).collect()
     if not clash and path_exists(spark, output):
         months = [r.month for r in batch.select("month").distinct().collect()]
-        stored = (spark.read.parquet(output)
+        # The schema is given, as batches without observations leave no file to read it from.
+        stored = (spark.read.schema(batch.schema.add("batch_id", "long")).parquet(output)
                   .where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
                   .select(*OBSERVATION_KEY))
         clash = batch.select(*OBSERVATION_KEY).join(stored, OBSERVATION_KEY, "left_semi").limit(1).collect()
@@ -66,7 +67,7 @@ def start_observations(spark: SparkSession, fetches_path: str, output: str, chec
     Each micro-batch is written to ``output/batch_id=<id>`` (partitioned by
     month), replacing that folder on a replay, so a restart from the
     checkpoint neither drops nor repeats an observation."""
-    reader = spark.readStream.schema(spark.read.parquet(fetches_path).schema)
+    reader = spark.readStream.options(**KEEP_LATE_FILES).schema(spark.read.parquet(fetches_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = observation_stream(reader.parquet(stream_source_path(spark, fetches_path)))
@@ -126,7 +127,7 @@ def start_enrichment(spark: SparkSession, prepared_path: str, stations: DataFram
     saw with a date to ``output/dated/batch_id=<id>``, overwriting on replay,
     so a restart from the checkpoint neither drops nor repeats a case."""
     obs = materialize(observations)
-    reader = spark.readStream.schema(spark.read.parquet(prepared_path).schema)
+    reader = spark.readStream.options(**KEEP_LATE_FILES).schema(spark.read.parquet(prepared_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(spark, prepared_path))

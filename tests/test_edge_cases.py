@@ -45,3 +45,14 @@ def test_constant_temperature_gives_null_correlation(spark):
     assert out.months == 6
     assert out.corr_cases_temperature is None and out.corr_temperature_rain is None
     assert abs(out.corr_cases_rain - 1.0) < 1e-12
+
+
+def test_correlation_with_a_constant_measure_is_null(spark):
+    from sentinela.plans.reports import weather_correlations
+
+    days = [(f"2024-{month:02d}-01", 25.1, float(month)) for month in range(1, 10) for _ in range(month * 3)]
+    monthly = spark.createDataFrame(days, "m string, t double, rain double").groupBy("m").agg(
+        {"t": "avg", "rain": "avg", "m": "count"}).select(
+        "m", F.col("avg(t)").alias("temperature"), F.col("avg(rain)").alias("rain"), F.col("count(m)").alias("y"))
+    row = weather_correlations(monthly.select("y", "temperature", "rain")).first()
+    assert row.corr_cases_temperature is None and row.corr_temperature_rain is None

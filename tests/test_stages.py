@@ -58,3 +58,21 @@ def test_failing_stage_leaves_tables(spark, small, scratch):
     with pytest.raises(NoWeatherError):
         stages.refresh_all(source(spark, bad), t)
     assert {n: rows(spark, n) for n in (t.enriched, t.forecast)} == before
+
+
+def test_failed_write_keeps_the_table(spark):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    write_table(spark.createDataFrame([(1,), (2,)], "a int"), name)
+    broken = spark.range(4).selectExpr("CAST(raise_error('made up for the test') AS INT) AS a")
+    with pytest.raises(Exception, match="made up"):
+        write_table(broken, name, merge_schema=True)
+    assert spark.table(name).count() == 2
+    assert write_table(spark.createDataFrame([(3,)], "a int"), name, merge_schema=True).count() == 1
+
+
+def test_readers_of_an_older_version_can_finish(spark):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    first = write_table(spark.createDataFrame([(1,)], "a int"), name)
+    write_table(spark.createDataFrame([(2,)], "a int"), name)
+    assert [row.a for row in first.collect()] == [1]
+    assert [row.a for row in spark.table(name).collect()] == [2]
