@@ -9,7 +9,7 @@ one place for unseen words, as in the unigram base score.
 Word counts cover every training text and are joined to the scored words:
 those of the most frequent words inside the tasks, all others by a shuffle.
 Classes and feature weights are fitted on at most ``MAX_TRAINING_DOCUMENTS``
-texts by gradient updates that the executors sum up.
+texts by distributed gradient updates: each of a few tasks sums up its texts.
 
 NULL and empty texts consist of the closing token alone.  Without training
 texts every word is unseen.  Repeated rows are scored one by one.
@@ -21,7 +21,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -34,6 +33,7 @@ from sentinela.llm.support import flat_words, in_fold, saved, table, text_slices
 MAX_TRAINING_DOCUMENTS = 5_000
 FREQUENT_WORDS = 65_536
 CLASSES, UNITS, PAIRS, UPDATES = 64, 4096, 8192, 10
+FIT_TASKS = 6  # each sends the driver two arrays as large as the model
 #: The closing token; no word is empty.
 END = ""
 
@@ -126,36 +126,27 @@ def _summed(feature: np.ndarray, values: np.ndarray, into: np.ndarray) -> None:
 
 def fit(training: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> ClassModel:
     """Learn classes and weights on a bounded sample of doc_id and text."""
-    texts = saved(bounded_sample(training, limit).select("text").repartition(6))
+    texts = saved(bounded_sample(training, limit).select("text").repartition(FIT_TASKS))
     model = ClassModel(_word_classes(texts), np.zeros((2 * UNITS + PAIRS, CLASSES), np.float32),
                        np.zeros(CLASSES, np.float32))
-    blocks = 16
 
-    def gradients(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def gradients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Observed minus expected counts of each feature and class, and the expected ones."""
-        expected, seen = (np.zeros((len(model.weights) + blocks, CLASSES), np.float32) for _ in range(2))
+        expected, seen = (np.zeros((len(model.weights) + 1, CLASSES), np.float32) for _ in range(2))
         for batch in text_slices(batches, max_bytes=300_000):
             _, _, units, features = _sequence(batch.column("text"))
             chance, classes = np.exp(class_log_probabilities(model, features)), model.class_of[units]
             for feature in (*features, np.full(len(units), len(model.weights))):
                 _summed(feature, chance, expected)
                 seen += np.bincount(feature * CLASSES + classes, minlength=seen.size).reshape(seen.shape)
-        for block, (a, b) in enumerate(zip(np.split(seen, blocks), np.split(expected, blocks))):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([a.tobytes()]), pa.array([b.tobytes()])],
-                ["block", "seen", "expected"])
+        yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])],
+                                         ["seen", "expected"])
 
-    def added(rows: pd.DataFrame) -> pd.DataFrame:
-        total = lambda name: sum(np.frombuffer(value, np.float32) for value in rows[name]).tobytes()
-        return pd.DataFrame({"block": rows["block"][:1], "seen": [total("seen")], "expected": [total("expected")]})
-
-    kind = "block int, seen binary, expected binary"
     for _ in range(UPDATES):
-        sums = texts.mapInArrow(gradients, kind).groupBy("block").applyInPandas(added, kind).toPandas()
-        if not len(sums):
+        parts = texts.mapInArrow(gradients, "seen binary, expected binary").coalesce(FIT_TASKS).collect()
+        if not parts:
             break
-        sums = sums.sort_values("block")
-        seen, expected = (np.frombuffer(b"".join(sums[name]), np.float32).reshape(-1, CLASSES)
+        seen, expected = (sum(np.frombuffer(part[name], np.float32) for part in parts).reshape(-1, CLASSES)
                           for name in ("seen", "expected"))
         # Four features are active at a time and share the step.
         step = np.clip((seen - expected) / (4 * (expected + 2)), -1, 1)
