@@ -17,7 +17,7 @@ texts every word is unseen.  Repeated rows are scored one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ from sentinela.llm.support import flat_words, in_fold, saved, table, text_slices
 MAX_TRAINING_DOCUMENTS = 5_000
 FREQUENT_WORDS = 65_536
 CLASSES, UNITS, PAIRS, UPDATES = 64, 4096, 8192, 10
-FIT_TASKS = 6  # each sends the driver two arrays as large as the model
+FIT_TASKS = 4  # each sends the driver an array as large as the model
 #: The closing token; no word is empty.
 END = ""
 
@@ -85,22 +85,27 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _word_classes(texts: DataFrame) -> np.ndarray:
-    """Group units that follow the same units, by k-means over projected context counts."""
+def _total(texts: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
+    """Sum of ``part(units, features)`` over all texts; each task sends one array."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        total = np.zeros(shape, np.float32)
+        for batch in text_slices(batches, max_bytes=300_000):
             _, _, units, features = _sequence(batch.column("text"))
-            pairs, n = np.unique(units * UNITS + features[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    # At most UNITS * UNITS rows, far fewer in use.
-    pairs = texts.mapInArrow(rows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    draw = np.random.default_rng(7)
-    directions = draw.normal(size=(UNITS, 32))
-    unit, before, n = pairs["pair"].to_numpy() // UNITS, pairs["pair"].to_numpy() % UNITS, pairs["n"].to_numpy()
-    total, context = np.bincount(unit, n, UNITS), np.bincount(before, n, UNITS)
-    value = n / np.sqrt(np.maximum(context[before], 1))
-    points = np.stack([np.bincount(unit, value * directions[before, k], UNITS) for k in range(32)], axis=1)
+            total += part(units, features)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+
+    found = np.zeros(shape, np.float32)
+    for row in texts.mapInArrow(rows, "part binary").collect():
+        found += np.frombuffer(row["part"], np.float32).reshape(shape)
+    return found
+
+
+def _word_classes(texts: DataFrame) -> np.ndarray:
+    """Group units that follow the same units, by k-means over projected context counts."""
+    total = _total(texts, lambda units, _: np.bincount(units, minlength=UNITS), (UNITS,))
+    directions = np.random.default_rng(7).normal(size=(32, UNITS)) / np.sqrt(np.maximum(total, 1))
+    points = _total(texts, lambda units, features: np.stack(
+        [np.bincount(units, direction[features[0]], UNITS) for direction in directions], axis=1), (UNITS, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
     centres = points[np.argsort(-total, kind="stable")[:CLASSES]]
     for _ in range(20):
@@ -118,41 +123,33 @@ def class_log_probabilities(model: ClassModel, features: np.ndarray) -> np.ndarr
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def _summed(feature: np.ndarray, values: np.ndarray, into: np.ndarray) -> None:
-    order = np.argsort(feature, kind="stable")
-    used, starts = np.unique(feature[order], return_index=True)
-    into[used] += np.add.reduceat(values[order], starts, axis=0)
-
-
 def fit(training: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> ClassModel:
     """Learn classes and weights on a bounded sample of doc_id and text."""
     texts = saved(bounded_sample(training, limit).select("text").repartition(FIT_TASKS))
-    model = ClassModel(_word_classes(texts), np.zeros((2 * UNITS + PAIRS, CLASSES), np.float32),
-                       np.zeros(CLASSES, np.float32))
+    shape = (2 * UNITS + PAIRS + 1, CLASSES)  # the last row is the bias
+    class_of, weights = _word_classes(texts), np.zeros(shape, np.float32)
+    active = lambda units, features: (*features, np.full(len(units), shape[0] - 1))
 
-    def gradients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Observed minus expected counts of each feature and class, and the expected ones."""
-        expected, seen = (np.zeros((len(model.weights) + 1, CLASSES), np.float32) for _ in range(2))
-        for batch in text_slices(batches, max_bytes=300_000):
-            _, _, units, features = _sequence(batch.column("text"))
-            chance, classes = np.exp(class_log_probabilities(model, features)), model.class_of[units]
-            for feature in (*features, np.full(len(units), len(model.weights))):
-                _summed(feature, chance, expected)
-                seen += np.bincount(feature * CLASSES + classes, minlength=seen.size).reshape(seen.shape)
-        yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])],
-                                         ["seen", "expected"])
+    def observed(units: np.ndarray, features: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(feature * CLASSES + class_of[units], minlength=shape[0] * CLASSES)
+                   for feature in active(units, features)).reshape(shape)
 
+    seen = _total(texts, observed, shape)
     for _ in range(UPDATES):
-        parts = texts.mapInArrow(gradients, "seen binary, expected binary").coalesce(FIT_TASKS).collect()
-        if not parts:
-            break
-        seen, expected = (sum(np.frombuffer(part[name], np.float32) for part in parts).reshape(-1, CLASSES)
-                          for name in ("seen", "expected"))
+        model = ClassModel(class_of, weights[:-1], weights[-1])
+
+        def expected(units: np.ndarray, features: np.ndarray) -> np.ndarray:
+            chance, found = np.exp(class_log_probabilities(model, features)), np.zeros(shape, np.float32)
+            for feature in active(units, features):
+                order = np.argsort(feature, kind="stable")
+                used, starts = np.unique(feature[order], return_index=True)
+                found[used] += np.add.reduceat(chance[order], starts, axis=0)
+            return found
+
+        hoped = _total(texts, expected, shape)
         # Four features are active at a time and share the step.
-        step = np.clip((seen - expected) / (4 * (expected + 2)), -1, 1)
-        model = ClassModel(model.class_of, model.weights + step[:len(model.weights)],
-                           model.bias + step[len(model.weights)])
-    return model
+        weights = weights + np.clip((seen - hoped) / (4 * (hoped + 2)), -1, 1)
+    return ClassModel(class_of, weights[:-1], weights[-1])
 
 
 def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
