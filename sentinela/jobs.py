@@ -69,6 +69,7 @@ JOBS = {
     "cases_without_weather": weather.cases_without_weather,
     "reporting_delay_by_month": surveillance.reporting_delay_by_month,
     "weekly_regional_counts": surveillance.weekly_regional_counts,
+    "nowcast_late_notifications": surveillance.nowcast_late_notifications,
     "streaming_prepare_cases": streaming_cases.streaming_prepare_cases,
     "streaming_regional_monthly_counts": streaming_cases.streaming_regional_monthly_counts,
     "streaming_weather_observations": streaming_weather.streaming_weather_observations,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions import codebooks as cb
 from sentinela.functions.columns import age_years, decode, parse_compact_date
-from sentinela.operators.joins import DIMENSION_BROADCAST_ROWS, bounded_broadcast
+from sentinela.operators.joins import bounded_broadcast
 
 PREPARED_COLUMNS = (
     "data_notificacao", "ano_notificacao", "nome_municipio", "uf", "nome_estado", "regiao",
@@ -53,11 +53,10 @@ def clean_cases(typed: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def attach_geography(cleaned: DataFrame, geography: DataFrame, keep=(),
-                     max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def attach_geography(cleaned: DataFrame, geography: DataFrame, keep=()) -> DataFrame:
     """Left join on the exact municipality text, then the 25 prepared columns.
 
-    The geography side is broadcast behind a row-count check, so the hot
+    The geography side is broadcast, so the hot
     municipality (a large share of all cases) never lands in one shuffle task.
     Unmatched rows get 'Desconhecido' name and ``uf``; a matched municipality
     without a state also gets ``uf`` 'Desconhecido'.  ``keep`` names further
@@ -67,7 +66,7 @@ def attach_geography(cleaned: DataFrame, geography: DataFrame, keep=(),
         "id_municipio_6_digitos", "nome_municipio", "uf", "nome_estado", "regiao",
         "lat_municipio", "lon_municipio",
         *[k for k in keep if k in geography.columns and k != "id_municipio_6_digitos"])
-    joined = cleaned.join(bounded_broadcast(geo, max_broadcast_rows), "id_municipio_6_digitos", "left")
+    joined = cleaned.join(bounded_broadcast(geo), "id_municipio_6_digitos", "left")
     fill = {
         "nome_municipio": F.coalesce(F.col("nome_municipio"), F.lit(cb.UNKNOWN_PLACE)).alias("nome_municipio"),
         "uf": F.coalesce(F.col("uf"), F.lit(cb.UNKNOWN_PLACE)).alias("uf"),
@@ -75,15 +74,14 @@ def attach_geography(cleaned: DataFrame, geography: DataFrame, keep=(),
     return joined.select(*[fill.get(name, F.col(name)) for name in PREPARED_COLUMNS], *keep)
 
 
-def cases_in_municipalities(cleaned: DataFrame, geography: DataFrame,
-                            max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def cases_in_municipalities(cleaned: DataFrame, geography: DataFrame) -> DataFrame:
     """Cleaned cases whose raw code equals a geography key exactly (inner join).
 
     Adds ``id_municipio``, ``nome_municipio``, ``uf``, ``regiao`` and
     ``codigo_uf`` of the matched municipality; unmatched rows are left out."""
     geo = geography.select(
         F.col("id_municipio_6_digitos"), "nome_municipio", "uf", "regiao", "codigo_uf")
-    return (cleaned.join(bounded_broadcast(geo, max_broadcast_rows), "id_municipio_6_digitos", "inner")
+    return (cleaned.join(bounded_broadcast(geo), "id_municipio_6_digitos", "inner")
             .withColumnRenamed("id_municipio_6_digitos", "id_municipio"))
 
 

@@ -13,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.lineage import materialize
 
-FINGERPRINT_BROADCAST_ROWS = 5_000_000
-
 
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Rows occurring more than once (equal in every column, NULL equal to
@@ -26,6 +23,6 @@ def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     keyed = df.withColumn("_fp", F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b")))
     repeated_fp = materialize(
         keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp"))
-    candidates = keyed.join(bounded_broadcast(repeated_fp, FINGERPRINT_BROADCAST_ROWS), "_fp", "left_semi")
+    candidates = keyed.join(repeated_fp, "_fp", "left_semi")
     return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.operators.joins import DIMENSION_BROADCAST_ROWS, bounded_broadcast
+from sentinela.operators.joins import bounded_broadcast
 
 GEOGRAPHY_COLUMNS = (
     "id_municipio_6_digitos", "codigo_ibge", "nome_municipio", "lat_municipio",
@@ -19,8 +19,7 @@ def municipality_key(codigo_ibge) -> F.Column:
     return F.substring(c.cast("string"), 1, 6)
 
 
-def geography_dimension(municipalities: DataFrame, states: DataFrame,
-                        max_broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def geography_dimension(municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """One row per 6-digit municipality key with name, position, state and region.
 
     Within a key the record with the lowest ``codigo_ibge`` wins (exact repeats
@@ -38,7 +37,7 @@ def geography_dimension(municipalities: DataFrame, states: DataFrame,
     )
     st = states.select("codigo_uf", "uf", F.col("nome").alias("nome_estado"), "regiao")
     return (
-        best.join(bounded_broadcast(st, max_broadcast_rows), "codigo_uf", "left")
+        best.join(bounded_broadcast(st), "codigo_uf", "left")
         .select(
             "id_municipio_6_digitos", "codigo_ibge",
             F.col("nome").alias("nome_municipio"),

@@ -1,28 +1,18 @@
-"""Join helpers with an explicit size check before any broadcast."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bounds on rows for sides that may be broadcast.  A geography or
-# station-map side is bounded by the number of municipalities (a few thousand
-# in practice); beyond the bound the join falls back to a shuffle join, where
-# adaptive execution handles skewed keys.
-DIMENSION_BROADCAST_ROWS = 500_000
 
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """``broadcast(df)`` for a side with at most one row per municipality,
+    municipal position, station serving one, or state.
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Uses ``limit(max_rows + 1)`` so that a large input stops early instead of
-    being counted in full."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    Municipality keys have six digits, so such a side never exceeds a million
+    rows, whatever the number of cases."""
+    return F.broadcast(df)
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys) -> Column | None:

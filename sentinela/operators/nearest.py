@@ -51,10 +51,10 @@ def candidate_stations(stations: DataFrame) -> DataFrame:
 def grid_levels(n_stations: int) -> tuple[float, int]:
     """Finest cell edge and top level for ``n_stations`` candidates.
 
-    The finest edge is a quarter of the typical spacing of that many evenly
-    spread stations, so a block at level 0 holds about two of them."""
+    The finest edge is far below the spacing of that many stations spread over
+    the globe, as real ones crowd into a country; further levels cost little."""
     spacing = math.sqrt(4.0 * math.pi / max(n_stations, 1))
-    s0 = min(max(spacing / 4.0, 1e-5), 2.0)
+    s0 = min(max(spacing / 64.0, 1e-5), 2.0)
     top = max(0, math.ceil(math.log2(2.0 / s0)))
     return s0, top
 

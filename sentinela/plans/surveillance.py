@@ -9,9 +9,10 @@ epidemiological week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentinela.functions import codebooks
 from sentinela.functions.columns import month_start, parse_compact_date
 from sentinela.plans.inputs import CASES_CTES_SQL, confirmed_cases, date_sql, source, typed_cases
 from sentinela.plans.reports import count_if, ratio
@@ -66,6 +67,45 @@ def weekly_regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("regiao", "ano_epi", "semana_epi").agg(F.count(F.lit(1)).alias("cases")))
 
 
+def correct_for_late_entry(rows: DataFrame) -> DataFrame:
+    """Confirmed cases per month and how many to expect once all are entered.
+
+    ``rows`` has ``notified`` and ``entered`` (dates) and ``confirmed`` (0 or 1).
+    The share of cases entered within a number of days is estimated from all
+    cases old enough to tell, delay by delay, as a product of conditional shares.
+    Everything after the first aggregation has at most one row per pair of days.
+    Cases without a usable entry date count, but tell nothing about delays."""
+    last_entry = F.max("entered").over(Window.partitionBy())
+    days = (rows.groupBy("notified", "entered").agg(F.sum("confirmed").alias("cases"))
+            .withColumn("_after", F.datediff(last_entry, "notified") + 1)
+            .where("notified IS NOT NULL AND cases > 0"))
+    delay = F.when(F.col("entered") >= F.col("notified"), F.datediff("entered", "notified"))
+    timed, none = F.when(delay.isNotNull(), F.col("cases")).otherwise(0), F.lit(0).cast("long")
+    # A case joins those observed at its delay and leaves them when it is too young to tell.
+    steps = days.select(F.inline(F.array(
+        F.struct(delay.alias("_after"), timed.alias("came"), none.alias("went")),
+        F.struct(F.col("_after"), none.alias("came"), timed.alias("went")))))
+    steps = steps.where("_after IS NOT NULL").groupBy("_after").agg(F.sum("came").alias("came"), F.sum("went").alias("went"))
+    observed = F.sum(F.col("came") - F.col("went")).over(Window.orderBy("_after"))
+    earlier = F.when(F.col("observed") > 0, 1 - F.col("came") / F.col("observed")).otherwise(1.0)
+    shares = steps.withColumn("observed", observed).withColumn("earlier", earlier).select(
+        "_after", F.product("earlier").over(Window.orderBy(F.desc("_after"))).alias("share"))
+    share = F.coalesce("share", F.lit(1.0))
+    out = days.join(shares, "_after", "left").groupBy(month_start("notified").alias("Mes")).agg(
+        F.sum("cases").alias("y"),
+        F.when(F.min(share) > 0, F.sum(F.try_divide("cases", share))).alias("expected"))
+    return out.withColumn("completeness", F.try_divide("y", "expected"))
+
+
+def nowcast_late_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national confirmed series with recent months corrected for late entry."""
+    typed = typed_cases(source(spark, data_dir), extra_text=("DT_DIGITA",))
+    confirmed = F.coalesce(F.col("CLASSI_FIN") == F.lit(codebooks.CONFIRMED_CODE), F.lit(False))
+    return correct_for_late_entry(typed.select(
+        parse_compact_date("DT_NOTIFIC").alias("notified"), parse_compact_date("DT_DIGITA").alias("entered"),
+        confirmed.cast("int").alias("confirmed")))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, for tests.  Approximate delay quantiles are
 # checked against exact ones in the tests instead.

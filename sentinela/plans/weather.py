@@ -60,7 +60,7 @@ def station_map(cases: DataFrame, stations: DataFrame, eps: float = 0.0, delta_k
     position's first and last case day.
 
     Materialised once (one row per position, bounded by the geography
-    dimension): it feeds several joins and size checks."""
+    dimension): it feeds several joins."""
     spans = case_positions(cases)
     nearest = nearest_station_op(spans, stations, eps, delta_km)
     return materialize(nearest.join(spans, POSITION, "inner"))
@@ -93,7 +93,7 @@ def attach_station(cases: DataFrame, assigned: DataFrame) -> DataFrame:
     """Cases with the station of their exact position (NULL when none).
 
     The station map has one row per case position, bounded by the geography
-    dimension, and is broadcast after a row-count check."""
+    dimension and so broadcast."""
     return cases.join(bounded_broadcast(assigned.select(*POSITION, "station_id")), POSITION, "left")
 
 
@@ -117,10 +117,10 @@ def attach_weather(cases: DataFrame, assigned: DataFrame, observations: DataFram
     else:
         ids = bounded_broadcast(assigned.select("station_id").distinct())
         needed = observations.join(ids, "station_id", "left_semi")
-    obs = bounded_broadcast(
-        needed.select("station_id", F.col("obs_date").alias("data_notificacao"),
-                      F.col("tavg").alias("temperatura_media"), F.col("prcp").alias("precipitacao")),
-        WEATHER_BROADCAST_ROWS)
+    obs = needed.select("station_id", F.col("obs_date").alias("data_notificacao"),
+                      F.col("tavg").alias("temperatura_media"), F.col("prcp").alias("precipitacao"))
+    if obs.count() <= WEATHER_BROADCAST_ROWS:
+        obs = F.broadcast(obs)
     enriched = with_station.join(obs, ["station_id", "data_notificacao"], "left")
     return enriched.select(*ENRICHED_COLUMNS, *keep)
 
