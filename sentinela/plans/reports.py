@@ -362,6 +362,25 @@ def weather_correlation_by_region(spark: SparkSession, data_dir: str) -> DataFra
     return weather_correlations(monthly_weather(enriched_cases(spark, data_dir), ["regiao"]), ["regiao"])
 
 
+def dashboard_totals(enriched: DataFrame) -> DataFrame:
+    """Counts and weather sums per month, state, age band and classification.
+
+    Every figure can be added up, so a dashboard gets any selection's
+    indicators, shares and mean weather from these rows alone."""
+    status = F.col("foi_hospitalizado")
+    return enriched.groupBy(
+        month_start("data_notificacao").alias("Mes"), "regiao", "uf", age_band().alias("faixa_etaria"),
+        "classificacao_final").agg(
+        F.count(F.lit(1)).alias("cases"),
+        count_if(status == cb.HOSPITALISED_YES).alias("hospitalised"),
+        count_if(status.isin(cb.HOSPITALISED_YES, cb.HOSPITALISED_NO)).alias("hospitalisation_known"),
+        count_if(F.col("evolucao_caso") == cb.DEATH_BY_DISEASE).alias("deaths"),
+        F.count("temperatura_media").alias("temperature_cases"),
+        F.sum("temperatura_media").alias("temperature_sum"),
+        F.count("precipitacao").alias("rain_cases"),
+        F.sum("precipitacao").alias("rain_sum"))
+
+
 def weather_coverage(enriched: DataFrame, by=("regiao",)) -> DataFrame:
     """Per group: cases, and how many received a station and each weather measure."""
     out = enriched.groupBy(*by).agg(
@@ -589,3 +608,11 @@ QUALITY_REPORT_SQL = (
     f"SELECT count(*) AS raw_rows, count(*) FILTER (WHERE data_notificacao IS NOT NULL "
     f"AND codigo_ibge IS NOT NULL) AS valid_rows, count(station_id) AS with_station, "
     f"count(temperatura_media) AS temp, count(precipitacao) AS rain FROM enriched)")
+DASHBOARD_FACTS_SQL = (
+    f"{CASES_AND_WEATHER_CTES_SQL}\nSELECT CAST(date_trunc('month', data_notificacao) AS DATE) AS Mes, regiao, uf, "
+    f"{_BAND_SQL} AS faixa_etaria, classificacao_final, count(*) AS cases, "
+    f"count(*) FILTER (WHERE foi_hospitalizado = 'Sim') AS hospitalised, "
+    f"count(*) FILTER (WHERE foi_hospitalizado IN ('Sim', 'Não')) AS hospitalisation_known, "
+    f"count(*) FILTER (WHERE evolucao_caso = 'Óbito pela doença') AS deaths, "
+    f"count(temperatura_media) AS temperature_cases, sum(temperatura_media) AS temperature_sum, "
+    f"count(precipitacao) AS rain_cases, sum(precipitacao) AS rain_sum FROM enriched GROUP BY ALL")

@@ -59,6 +59,7 @@ def check_sql() -> dict[str, str]:
         "weather_coverage_by_region": reports.WEATHER_COVERAGE_BY_REGION_SQL,
         "station_monthly_climate": reports.STATION_MONTHLY_CLIMATE_SQL,
         "station_monthly_panel": reports.STATION_MONTHLY_PANEL_SQL,
+        "dashboard_facts": reports.DASHBOARD_FACTS_SQL,
         "quality_report": reports.QUALITY_REPORT_SQL,
         "daily_weather_observations": weather.DAILY_WEATHER_OBSERVATIONS_SQL,
         "streaming_weather_observations": weather.STREAMING_WEATHER_OBSERVATIONS_SQL,

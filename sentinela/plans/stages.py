@@ -24,6 +24,7 @@ from sentinela.operators.cases import is_confirmed
 from sentinela.operators.seasonal import forecast_series, monthly_counts
 from sentinela.operators.weather import daily_observations, validate_observations
 from sentinela.plans.inputs import prepared_cases, source
+from sentinela.plans.reports import dashboard_totals
 from sentinela.plans.weather import attach_weather, station_map
 from sentinela.sources.sinks import write_table
 from sentinela.sources.tables import TableSource
@@ -33,11 +34,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageTables:
-    """Catalog names of the three stage outputs."""
+    """Catalog names of the stage outputs and the dashboard table."""
 
     prepared: str = "casos_unificados_br"
     enriched: str = "casos_completos_com_clima"
     forecast: str = "previsoes_casos_chikungunya"
+    dashboard: str = "painel_casos"
 
 
 def prepare(src: TableSource, table: str) -> DataFrame:
@@ -104,3 +106,9 @@ def refresh_all_stages(spark: SparkSession, data_dir: str,
                        tables: StageTables = StageTables()) -> DataFrame:
     """Runs the three stages in order and returns the written forecast."""
     return refresh_all(source(spark, data_dir), tables)
+
+
+def dashboard_facts(spark: SparkSession, data_dir: str, tables: StageTables = StageTables()) -> DataFrame:
+    """Stages 1 and 2, then the dashboard's table from the enriched cases they wrote."""
+    enrich_cases_with_weather(spark, data_dir, tables)
+    return write_table(dashboard_totals(spark.table(tables.enriched)), tables.dashboard)
