@@ -26,7 +26,7 @@ OUTCOME_DEFAULT = "Não informado"
 HOSPITALISED = {1: "Sim", 2: "Não", 9: "Ignorado"}
 HOSPITALISED_DEFAULT = "Não Informado"
 
-# Final classification (CLASSI_FIN); 13 is a confirmed chikungunya case.
+# Final classification (CLASSI_FIN); 13 is a confirmed case.
 CLASSIFICATION = {
     5: "Descartado",
     10: "Dengue",

@@ -86,5 +86,5 @@ def cases_in_municipalities(cleaned: DataFrame, geography: DataFrame) -> DataFra
 
 
 def is_confirmed(column: str = "classificacao_final") -> F.Column:
-    """Final classification is a confirmed chikungunya case."""
+    """Final classification is a confirmed case."""
     return F.col(column) == F.lit(cb.CONFIRMED)

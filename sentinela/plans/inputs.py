@@ -44,7 +44,7 @@ def confirmed_cases(src: TableSource, keep=(), extra_text=()) -> DataFrame:
     ``prepared_cases``).
 
     Filters on the typed code (13) before decoding, which is the same rows as
-    the 'Chikungunya' label: the code filter reaches the Parquet reader for
+    its label: the code filter reaches the Parquet reader for
     integer-typed extracts and skips the decoding of every other row."""
     typed = typed_cases(src, extra_text).where(F.col("CLASSI_FIN") == F.lit(codebooks.CONFIRMED_CODE))
     cleaned = clean_cases(typed, [k for k in keep if k in typed.columns])
@@ -122,7 +122,7 @@ PREPARED_CASES_SQL = f"""prepared AS (
          t.CS_GESTANT AS gestante,
          CASE t.CLASSI_FIN WHEN 5 THEN 'Descartado' WHEN 10 THEN 'Dengue'
               WHEN 11 THEN 'Dengue com Sinais de Alarme' WHEN 12 THEN 'Dengue Grave'
-              WHEN 13 THEN 'Chikungunya' ELSE 'Outro/Em Investigação' END AS classificacao_final,
+              WHEN 13 THEN '{codebooks.CONFIRMED}' ELSE 'Outro/Em Investigação' END AS classificacao_final,
          CASE t.CRITERIO WHEN 1 THEN 'Laboratorial' WHEN 2 THEN 'Clínico-epidemiológico'
               WHEN 3 THEN 'Em investigação' ELSE 'Ignorado' END AS criterio_confirmacao,
          CASE t.HOSPITALIZ WHEN 1 THEN 'Sim' WHEN 2 THEN 'Não' WHEN 9 THEN 'Ignorado'

@@ -458,7 +458,7 @@ def regional_counts_for(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, for tests, over the prepared and enriched CTEs.
 
-_CONF = "classificacao_final = 'Chikungunya'"
+_CONF = f"classificacao_final = '{cb.CONFIRMED}'"
 _BAND_SQL = ("CASE WHEN idade IS NULL OR idade < 0 OR idade > 120 THEN 'Desconhecida' "
              + " ".join(f"WHEN idade <= {hi} THEN '{lo}-{hi}'" for lo, hi in AGE_BANDS)
              + " ELSE '80+' END")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentinela.functions.codebooks import CONFIRMED
 from sentinela.operators.seasonal import (
     COEFFICIENTS,
     fit_seasonal_trend,
@@ -233,7 +234,7 @@ def municipality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _series_sql(by: str = "", where: str = "TRUE", source: str = "prepared") -> str:
     keys = f"{by}, " if by else ""
     return (f"SELECT {keys}CAST(date_trunc('month', data_notificacao) AS DATE) AS Mes, count(*) AS y "
-            f"FROM {source} WHERE classificacao_final = 'Chikungunya' AND data_notificacao IS NOT NULL "
+            f"FROM {source} WHERE classificacao_final = '{CONFIRMED}' AND data_notificacao IS NOT NULL "
             f"AND {where} GROUP BY ALL")
 
 
@@ -298,7 +299,7 @@ MONTHLY_CONFIRMED_SERIES_SQL = f"{CASES_CTES_SQL}\n{_series_sql()}"
 STATE_MONTHLY_COUNTS_SQL = f"{CASES_CTES_SQL}\n{_series_sql('uf')}"
 MUNICIPALITY_MONTHLY_COUNTS_SQL = (
     f"{CASES_CTES_SQL}\nSELECT id_municipio, CAST(date_trunc('month', data_notificacao) AS DATE) AS Mes, "
-    f"nome_municipio, geo_uf AS uf, count(*) AS y FROM prepared WHERE classificacao_final = 'Chikungunya' "
+    f"nome_municipio, geo_uf AS uf, count(*) AS y FROM prepared WHERE classificacao_final = '{CONFIRMED}' "
     f"AND data_notificacao IS NOT NULL AND id_municipio IS NOT NULL GROUP BY ALL")
 MONTHLY_COUNTS_BY_CLASSIFICATION_SQL = (
     f"{CASES_CTES_SQL}\nSELECT classificacao_final, CAST(date_trunc('month', data_notificacao) AS DATE) "

@@ -38,7 +38,7 @@ class StageTables:
 
     prepared: str = "casos_unificados_br"
     enriched: str = "casos_completos_com_clima"
-    forecast: str = "previsoes_casos_chikungunya"
+    forecast: str = "previsoes_casos"
     dashboard: str = "painel_casos"
 
 

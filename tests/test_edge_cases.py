@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from sentinela.functions.codebooks import CONFIRMED
 from sentinela.plans.reports import monthly_weather, weather_correlations
 from sentinela.plans.weather import place_days, station_date_bounds, station_map, weather_in_range
 
@@ -40,7 +41,7 @@ def test_constant_temperature_gives_null_correlation(spark):
     rows = [(f"2024-{m:02d}-01", 25.0, float(m)) for m in range(1, 7) for _ in range(m)]
     enriched = (spark.createDataFrame(rows, "d string, temperatura_media double, precipitacao double")
                 .select(F.to_date("d").alias("data_notificacao"), "temperatura_media", "precipitacao",
-                        F.lit("Chikungunya").alias("classificacao_final")))
+                        F.lit(CONFIRMED).alias("classificacao_final")))
     out = weather_correlations(monthly_weather(enriched)).first()
     assert out.months == 6
     assert out.corr_cases_temperature is None and out.corr_temperature_rain is None
