@@ -3,7 +3,7 @@ by configuration."""
 
 from __future__ import annotations
 
-from sentinela.plans import forest, reports, risk, series, stages, surveillance, weather, weather_terms
+from sentinela.plans import forest, reports, risk, series, stages, surveillance, waves, weather, weather_terms
 from sentinela.streaming import cases as streaming_cases
 from sentinela.streaming import weather as streaming_weather
 
@@ -74,6 +74,7 @@ JOBS = {
     "forecast_with_weather_terms": weather_terms.forecast_with_weather_terms,
     "hospitalisation_risk_factors": risk.hospitalisation_risk_factors,
     "predict_outbreaks": risk.predict_outbreaks,
+    "outbreak_waves": waves.outbreak_waves,
     "streaming_prepare_cases": streaming_cases.streaming_prepare_cases,
     "streaming_regional_monthly_counts": streaming_cases.streaming_regional_monthly_counts,
     "streaming_weather_observations": streaming_weather.streaming_weather_observations,
