@@ -8,8 +8,8 @@ one place for unseen words, as in the unigram base score.
 
 Word counts cover every training text and are joined to the scored words:
 those of the most frequent words inside the tasks, all others by a shuffle.
-Classes and feature weights are fitted on at most ``MAX_TRAINING_DOCUMENTS``
-texts by distributed gradient updates: each of a few tasks sums up its texts.
+Classes and feature weights are fitted on all of them too, by distributed
+gradient updates: every task sums up its texts, and Spark adds up the sums.
 
 NULL and empty texts consist of the closing token alone.  Without training
 texts every word is unseen.  Repeated rows are scored one by one.
@@ -27,13 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm.languages import bounded_sample
 from sentinela.llm.support import flat_words, in_fold, saved, table, text_slices
 
-MAX_TRAINING_DOCUMENTS = 5_000
 FREQUENT_WORDS = 65_536
 CLASSES, UNITS, PAIRS, UPDATES = 64, 4096, 8192, 10
-FIT_TASKS = 4  # each sends the driver an array as large as the model
+SUM_BLOCKS = 16  # parts in which the tasks' sums are added up
 #: The closing token; no word is empty.
 END = ""
 
@@ -62,15 +60,19 @@ def word_units(words: pa.Array) -> np.ndarray:
 END_UNIT = int(word_units(pa.array([END, "a"], pa.large_string()))[0])
 
 
-def _sequence(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, the texts' word offsets, units with closing tokens, and features of each token."""
+def _sequence(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, the texts' word offsets, and units of each token (closing ones too) and the two before it."""
     words, offsets = flat_words(texts)
     units = np.insert(word_units(words), offsets[1:], END_UNIT)
     previous = np.concatenate([[END_UNIT], units[:-1]])
     skipped = np.concatenate([[END_UNIT], previous[:-1]])
     skipped[previous == END_UNIT] = END_UNIT
-    pair = (previous * 31 + skipped * 17) % PAIRS
-    return words, offsets, units, np.stack([previous, UNITS + skipped, 2 * UNITS + pair])
+    return words, offsets, units, previous, skipped
+
+
+def context_features(previous: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    """The weight rows that are active after two words."""
+    return np.stack([previous, UNITS + skipped, 2 * UNITS + (previous * 31 + skipped * 17) % PAIRS])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -85,27 +87,63 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _total(texts: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
-    """Sum of ``part(units, features)`` over all texts; each task sends one array."""
+def count_events(texts: DataFrame) -> DataFrame:
+    """Columns event (a token's unit after those of the two before it) and n.
+
+    Events are counted slice by slice, so one can have several rows; those of a
+    slice are in order."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.float32)
-        for batch in text_slices(batches, max_bytes=300_000):
-            _, _, units, features = _sequence(batch.column("text"))
-            total += part(units, features)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+        for batch in text_slices(batches, max_bytes=16_000_000):
+            _, _, units, previous, skipped = _sequence(batch.column("text"))
+            events, n = np.unique(previous << 24 | skipped << 12 | units, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(events), pa.array(n, pa.int32())], ["event", "n"])
 
-    found = np.zeros(shape, np.float32)
-    for row in texts.mapInArrow(rows, "part binary").collect():
-        found += np.frombuffer(row["part"], np.float32).reshape(shape)
-    return found
+    return texts.select("text").mapInArrow(rows, "event long, n int")
 
 
-def _word_classes(texts: DataFrame) -> np.ndarray:
+def _total(events: DataFrame, add: Callable[..., None], shape: tuple) -> np.ndarray:
+    """The sum over all events.  ``add(total, previous, skipped, units, n)`` adds some of them.
+
+    There is one array for each core, however many events there are."""
+    def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            event, n = (batch.column(name).to_numpy() for name in ("event", "n"))
+            add(total, event >> 24, event >> 12 & UNITS - 1, event & UNITS - 1, n)
+        for block, part in enumerate(np.array_split(total, SUM_BLOCKS)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([part.astype(np.float32).tobytes()])], ["block", "part"])
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(batch.column("block").to_pylist(), batch.column("part")):
+                sums[block] = sums.get(block, 0.0) + np.frombuffer(part.as_buffer(), np.float32).astype(float)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([part.astype(np.float32).tobytes() for part in sums.values()],
+                                                        pa.binary())], ["block", "part"])
+
+    parts = events.coalesce(events.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        filled, "block int, part binary").repartition(SUM_BLOCKS, "block").mapInArrow(summed, "block int, part binary")
+    found = {row["block"]: row["part"] for row in parts.collect()}
+    if not found:  # no task ran
+        return np.zeros(shape, np.float32)
+    return np.concatenate([np.frombuffer(found[block], np.float32) for block in sorted(found)]).reshape(shape)
+
+
+def _word_classes(events: DataFrame) -> np.ndarray:
     """Group units that follow the same units, by k-means over projected context counts."""
-    total = _total(texts, lambda units, _: np.bincount(units, minlength=UNITS), (UNITS,))
+    def frequency(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
+        total += np.bincount(units, n, UNITS)
+
+    total = _total(events, frequency, (UNITS,))
     directions = np.random.default_rng(7).normal(size=(32, UNITS)) / np.sqrt(np.maximum(total, 1))
-    points = _total(texts, lambda units, features: np.stack(
-        [np.bincount(units, direction[features[0]], UNITS) for direction in directions], axis=1), (UNITS, 32))
+
+    def projected(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
+        for k, direction in enumerate(directions):
+            total[:, k] += np.bincount(units, n * direction[previous], UNITS)
+
+    points = _total(events, projected, (UNITS, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
     centres = points[np.argsort(-total, kind="stable")[:CLASSES]]
     for _ in range(20):
@@ -118,37 +156,43 @@ def _word_classes(texts: DataFrame) -> np.ndarray:
 
 def class_log_probabilities(model: ClassModel, features: np.ndarray) -> np.ndarray:
     """Log-probability of every class at each token."""
-    logits = model.weights[features[0]] + model.weights[features[1]] + model.weights[features[2]] + model.bias
+    logits = model.weights[features[0]] + model.bias
+    for feature in features[1:]:
+        logits += model.weights[feature]
     logits -= logits.max(axis=1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def fit(training: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> ClassModel:
-    """Learn classes and weights on a bounded sample of doc_id and text."""
-    texts = saved(bounded_sample(training, limit).select("text").repartition(FIT_TASKS))
+def fit(training: DataFrame) -> ClassModel:
+    """Learn classes and weights from the column text."""
+    events = saved(count_events(training))
     shape = (2 * UNITS + PAIRS + 1, CLASSES)  # the last row is the bias
-    class_of, weights = _word_classes(texts), np.zeros(shape, np.float32)
-    active = lambda units, features: (*features, np.full(len(units), shape[0] - 1))
+    class_of, weights = _word_classes(events), np.zeros(shape, np.float32)
 
-    def observed(units: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(feature * CLASSES + class_of[units], minlength=shape[0] * CLASSES)
-                   for feature in active(units, features)).reshape(shape)
+    def observed(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
+        for feature in (*context_features(previous, skipped), len(total) - 1):
+            np.add.at(total.reshape(-1), feature * CLASSES + class_of[units], n.astype(float))
 
-    seen = _total(texts, observed, shape)
+    seen = _total(events, observed, shape)
+    active = len(context_features(*np.zeros((2, 1), np.int64))) + 1
     for _ in range(UPDATES):
         model = ClassModel(class_of, weights[:-1], weights[-1])
 
-        def expected(units: np.ndarray, features: np.ndarray) -> np.ndarray:
-            chance, found = np.exp(class_log_probabilities(model, features)), np.zeros(shape, np.float32)
-            for feature in active(units, features):
+        def expected(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
+            # Equal contexts stand together and have the same chances.
+            starts = np.flatnonzero(np.diff(previous, prepend=-1) | np.diff(skipped, prepend=-1))
+            features = context_features(previous[starts], skipped[starts])
+            chance = np.exp(class_log_probabilities(model, features))
+            chance *= np.add.reduceat(n, starts)[:, None].astype(np.float32)
+            total[-1] += chance.sum(axis=0)
+            for feature in features:
                 order = np.argsort(feature, kind="stable")
-                used, starts = np.unique(feature[order], return_index=True)
-                found[used] += np.add.reduceat(chance[order], starts, axis=0)
-            return found
+                used, begins = np.unique(feature[order], return_index=True)
+                total[used] += np.add.reduceat(chance[order], begins, axis=0)
 
-        hoped = _total(texts, expected, shape)
-        # Four features are active at a time and share the step.
-        weights = weights + np.clip((seen - hoped) / (4 * (hoped + 2)), -1, 1)
+        hoped = _total(events, expected, shape)
+        # The features that are active together share the step.
+        weights = weights + np.clip((seen - hoped) / (active * (hoped + 2)), -1, 1)
     return ClassModel(class_of, weights[:-1], weights[-1])
 
 
@@ -174,13 +218,14 @@ def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         for batch in text_slices(batches, max_bytes=500_000):
-            words, offsets, units, features = _sequence(batch.column("text"))
+            words, offsets, units, previous, skipped = _sequence(batch.column("text"))
             at = pc.fill_null(pc.index_in(words, known), len(known)).to_numpy()
             rare = at == len(known)
             before = lambda values: np.concatenate([[0], np.cumsum(values)])
             per_text = lambda values: np.diff(before(values)[offsets])
             found = model.class_of[units]
-            chance = class_log_probabilities(model, features)[np.arange(len(units)), found] / np.log(10)
+            chance = class_log_probabilities(model, context_features(previous, skipped))
+            chance = chance[np.arange(len(units)), found] / np.log(10)
             model_part = np.diff(before(chance - np.log10(room)[found])[offsets + np.arange(len(offsets))])
             rare_words = pa.ListArray.from_arrays(
                 pa.array(before(rare)[offsets], pa.int32()), words.filter(pa.array(rare)).cast(pa.string()))

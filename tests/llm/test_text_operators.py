@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sentinela.llm import (chat_format, decontamination, language_model, languages, main_text, near_duplicates,
@@ -100,3 +101,11 @@ def test_page_choice_is_consistent():
     assert [text for _, text in page.texts()] == ["one", "two & three", "four"]
     keep = page.kept(np.array([1.0, -5.0, 5.0, 5.0, 5.0]))
     assert keep.tolist() == [True, False, False, False, True]
+
+
+def test_language_model_learns_from_every_text(spark):
+    rare = [f"{a}{b}q" for a in "bcdfg" for b in "klmn"]
+    texts = spark.createDataFrame([(n, text) for n, text in enumerate(["go on"] * 12_000 + rare)], "doc_id long, text string")
+    model = language_model.fit(texts)
+    after = language_model.word_units(pa.array(rare, pa.large_string()))
+    assert model.weights[after].any(axis=1).all()
