@@ -2,7 +2,8 @@
 
 A word's probability is that of its class given the words before it, times
 that of the word within its class.  The class comes from a softmax over hashed
-features: the previous word, the one before it (skip) and both together.
+features: the previous word, the one before it (skip) and both together, each
+by whole words and, as a back-off for rare ones, by the words' endings.
 Within a class words keep their relative frequency in all training texts, with
 one place for unseen words, as in the unigram base score.
 
@@ -27,10 +28,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.llm.near_duplicates import word_hashes
 from sentinela.llm.support import flat_words, in_fold, saved, table, text_slices
 
 FREQUENT_WORDS = 65_536
 CLASSES, UNITS, PAIRS, UPDATES = 64, 4096, 8192, 10
+#: Bits that tell words of one unit apart, and bits of a whole-word feature's weight row.
+WORD_BITS, ROW_BITS = 14, 15
+CODES = UNITS << WORD_BITS
+ENDING_ROWS = 2 * UNITS + PAIRS
 SUM_BLOCKS = 16  # parts in which the tasks' sums are added up
 #: The closing token; no word is empty.
 END = ""
@@ -57,22 +63,34 @@ def word_units(words: pa.Array) -> np.ndarray:
     return (code * np.uint32(0x9E3779B1) >> np.uint32(20)).astype(np.int64)
 
 
-END_UNIT = int(word_units(pa.array([END, "a"], pa.large_string()))[0])
+def word_codes(words: pa.Array) -> np.ndarray:
+    """Each word's unit and, in the lower bits, a hash of all its letters."""
+    coded = words.dictionary_encode()
+    kinds = word_units(coded.dictionary) << WORD_BITS
+    kinds |= (word_hashes(coded.dictionary) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return kinds[coded.indices.to_numpy()]
+
+
+END_CODE = int(word_units(pa.array([END, "a"], pa.large_string()))[0]) << WORD_BITS
 
 
 def _sequence(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, the texts' word offsets, and units of each token (closing ones too) and the two before it."""
+    """Words, the texts' word offsets, and codes of each token (closing ones too) and the two before it."""
     words, offsets = flat_words(texts)
-    units = np.insert(word_units(words), offsets[1:], END_UNIT)
-    previous = np.concatenate([[END_UNIT], units[:-1]])
-    skipped = np.concatenate([[END_UNIT], previous[:-1]])
-    skipped[previous == END_UNIT] = END_UNIT
-    return words, offsets, units, previous, skipped
+    codes = np.insert(word_codes(words), offsets[1:], END_CODE)
+    previous = np.concatenate([[END_CODE], codes[:-1]])
+    skipped = np.concatenate([[END_CODE], previous[:-1]])
+    skipped[previous == END_CODE] = END_CODE
+    return words, offsets, codes, previous, skipped
 
 
 def context_features(previous: np.ndarray, skipped: np.ndarray) -> np.ndarray:
-    """The weight rows that are active after two words."""
-    return np.stack([previous, UNITS + skipped, 2 * UNITS + (previous * 31 + skipped * 17) % PAIRS])
+    """The weight rows that are active after two words, given by their codes."""
+    whole = [(code.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+             for code in (previous, skipped, previous * CODES + skipped)]
+    previous, skipped = previous >> WORD_BITS, skipped >> WORD_BITS
+    endings = previous, UNITS + skipped, 2 * UNITS + (previous * 31 + skipped * 17) % PAIRS
+    return np.stack([*endings, *[ENDING_ROWS + (place << ROW_BITS) + row for place, row in enumerate(whole)]])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -88,14 +106,15 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_events(texts: DataFrame) -> DataFrame:
-    """Columns event (a token's unit after those of the two before it) and n.
+    """Columns event (a token's unit after the codes of the two before it) and n.
 
     Events are counted slice by slice, so one can have several rows; those of a
     slice are in order."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=16_000_000):
-            _, _, units, previous, skipped = _sequence(batch.column("text"))
-            events, n = np.unique(previous << 24 | skipped << 12 | units, return_counts=True)
+            _, _, codes, previous, skipped = _sequence(batch.column("text"))
+            events, n = np.unique(
+                (previous * CODES + skipped) * UNITS + (codes >> WORD_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(events), pa.array(n, pa.int32())], ["event", "n"])
 
     return texts.select("text").mapInArrow(rows, "event long, n int")
@@ -107,9 +126,11 @@ def _total(events: DataFrame, add: Callable[..., None], shape: tuple) -> np.ndar
     There is one array for each core, however many events there are."""
     def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
+        # Small steps keep the working arrays in the processor's cache.
+        for batch in (batch.slice(start, 1_000) for batch in batches for start in range(0, batch.num_rows, 1_000)):
             event, n = (batch.column(name).to_numpy() for name in ("event", "n"))
-            add(total, event >> 24, event >> 12 & UNITS - 1, event & UNITS - 1, n)
+            context = event >> 12
+            add(total, context >> 26 & CODES - 1, context & CODES - 1, event & UNITS - 1, n)
         for block, part in enumerate(np.array_split(total, SUM_BLOCKS)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block], pa.int32()), pa.array([part.astype(np.float32).tobytes()])], ["block", "part"])
@@ -141,7 +162,7 @@ def _word_classes(events: DataFrame) -> np.ndarray:
 
     def projected(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
         for k, direction in enumerate(directions):
-            total[:, k] += np.bincount(units, n * direction[previous], UNITS)
+            total[:, k] += np.bincount(units, n * direction[previous >> WORD_BITS], UNITS)
 
     points = _total(events, projected, (UNITS, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
@@ -166,7 +187,7 @@ def class_log_probabilities(model: ClassModel, features: np.ndarray) -> np.ndarr
 def fit(training: DataFrame) -> ClassModel:
     """Learn classes and weights from the column text."""
     events = saved(count_events(training))
-    shape = (2 * UNITS + PAIRS + 1, CLASSES)  # the last row is the bias
+    shape = (ENDING_ROWS + (3 << ROW_BITS) + 1, CLASSES)  # the last row is the bias
     class_of, weights = _word_classes(events), np.zeros(shape, np.float32)
 
     def observed(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
@@ -185,14 +206,15 @@ def fit(training: DataFrame) -> ClassModel:
             chance = np.exp(class_log_probabilities(model, features))
             chance *= np.add.reduceat(n, starts)[:, None].astype(np.float32)
             total[-1] += chance.sum(axis=0)
+            chance = chance.astype(float).reshape(-1)
             for feature in features:
-                order = np.argsort(feature, kind="stable")
-                used, begins = np.unique(feature[order], return_index=True)
-                total[used] += np.add.reduceat(chance[order], begins, axis=0)
+                np.add.at(total.reshape(-1), (feature[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), chance)
 
         hoped = _total(events, expected, shape)
         # The features that are active together share the step.
-        weights = weights + np.clip((seen - hoped) / (active * (hoped + 2)), -1, 1)
+        step = seen - hoped
+        step /= active * (hoped + 2)
+        weights += np.clip(step, -1, 1, out=step)
     return ClassModel(class_of, weights[:-1], weights[-1])
 
 
@@ -218,14 +240,14 @@ def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         for batch in text_slices(batches, max_bytes=500_000):
-            words, offsets, units, previous, skipped = _sequence(batch.column("text"))
+            words, offsets, codes, previous, skipped = _sequence(batch.column("text"))
             at = pc.fill_null(pc.index_in(words, known), len(known)).to_numpy()
             rare = at == len(known)
             before = lambda values: np.concatenate([[0], np.cumsum(values)])
             per_text = lambda values: np.diff(before(values)[offsets])
-            found = model.class_of[units]
+            found = model.class_of[codes >> WORD_BITS]
             chance = class_log_probabilities(model, context_features(previous, skipped))
-            chance = chance[np.arange(len(units)), found] / np.log(10)
+            chance = chance[np.arange(len(codes)), found] / np.log(10)
             model_part = np.diff(before(chance - np.log10(room)[found])[offsets + np.arange(len(offsets))])
             rare_words = pa.ListArray.from_arrays(
                 pa.array(before(rare)[offsets], pa.int32()), words.filter(pa.array(rare)).cast(pa.string()))

@@ -109,3 +109,12 @@ def test_language_model_learns_from_every_text(spark):
     model = language_model.fit(texts)
     after = language_model.word_units(pa.array(rare, pa.large_string()))
     assert model.weights[after].any(axis=1).all()
+
+
+def test_language_model_tells_words_with_one_ending_apart(spark):
+    texts = spark.createDataFrame([(n, text) for n, text in enumerate(
+        ["gold shines", "sun shines", "bold barks", "dog barks"] * 50)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "gold shines"), (2, "bold shines")], "doc_id long, text string")
+    rows = language_model.score(asked, language_model.count_words(texts), language_model.fit(texts))
+    score = {row.doc_id: row.score for row in rows.collect()}
+    assert score[1] > score[2] + 0.1
