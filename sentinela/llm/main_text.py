@@ -36,6 +36,8 @@ LAYOUTS = 3_000
 
 SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "textarea", "select",
           "button"}
+#: What a head can hold; anything else ends it, as its end tag can be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
           "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
@@ -66,10 +68,13 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if self.silent:
+        if self.silent[:1] == ["head"] and (tag == "body" or len(self.silent) == 1 and tag not in IN_HEAD):
+            self.silent = []
+        in_head = self.silent == ["head"]
+        if self.silent and not in_head:
             if tag == self.silent[-1]:
                 self.silent.append(tag)
-        elif tag in SILENT:
+        elif tag in SILENT or in_head and tag in ("title", "noframes"):
             self.silent.append(tag)
         elif tag == "a":
             self.links = 1
@@ -90,7 +95,9 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.silent:
-            if tag == self.silent[-1]:
+            if tag == "head" == self.silent[0]:
+                self.silent = []
+            elif tag == self.silent[-1]:
                 self.silent.pop()
         elif tag == "a":
             self.links = 0
@@ -103,6 +110,8 @@ class Page(HTMLParser):
                 self.runs.append((self.block, []))
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             if not self.runs:
                 self.runs.append((self.block, []))

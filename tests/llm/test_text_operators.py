@@ -118,3 +118,10 @@ def test_language_model_tells_words_with_one_ending_apart(spark):
     rows = language_model.score(asked, language_model.count_words(texts), language_model.fit(texts))
     score = {row.doc_id: row.score for row in rows.collect()}
     assert score[1] > score[2] + 0.1
+
+
+def test_page_without_end_of_head():
+    for start in ("<body><p>", "<p>", ""):
+        page = main_text.Page(f"<html><head><title>t</title><script>x</script><meta charset=utf-8>{start}one")
+        assert [text for _, text in page.texts()] == ["one"]
+    assert main_text.Page("<head><noscript><p>a</noscript><title>t</title></head>").texts() == []
