@@ -6,18 +6,20 @@ words, and the set of languages is the one whose likelihood, less a penalty
 for each language, is best.  The prediction is the largest share of that set.
 
 The trigram model is fitted on at most ``MAX_TRAINING_DOCUMENTS`` labelled
-documents.  Texts that are NULL or have no letter are ``und`` with score 0, as
+documents, of which each language has an equal share if it has that many.  Texts that are NULL or have no letter are ``und`` with score 0, as
 is every text when no labelled document exists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.llm.support import in_fold, table, text_slices
@@ -28,11 +30,23 @@ ITERATIONS = 8
 UNKNOWN = "und"
 
 
+def _chosen(share: float) -> Column:
+    """True for a share (below 1) of the rows, by a hash of the id."""
+    return F.xxhash64("doc_id") < F.lit(int(share * 2**64) - 2**63)
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """About ``limit`` rows at most, chosen by a hash of the id."""
     share = limit / max(1, rows.count())
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    return rows if share >= 1 else rows.filter(chosen)
+    return rows if share >= 1 else rows.filter(_chosen(share))
+
+
+def sample_of_each(rows: DataFrame, kind: str, limit: int) -> DataFrame:
+    """About ``limit`` rows at most; no value of ``kind`` gets more than an equal part, and rare ones stay whole."""
+    sizes = {row[kind]: row["count"] for row in rows.groupBy(kind).count().collect()}
+    shares = {value: limit / len(sizes) / size for value, size in sizes.items()}
+    dropped = [(F.col(kind) == value) & ~_chosen(share) for value, share in shares.items() if share < 1]
+    return rows.filter(~reduce(or_, dropped)) if dropped else rows
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +82,7 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
 
 def fit(labelled: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each trigram bucket in each of them."""
-    labelled = bounded_sample(labelled.filter("lang IS NOT NULL AND text IS NOT NULL"), limit)
+    labelled = sample_of_each(labelled.filter("lang IS NOT NULL AND text IS NOT NULL"), "lang", limit)
     counts = trigram_counts(labelled).toPandas()  # at most BUCKETS rows for each language
     languages = sorted(counts["lang"].unique())
     seen = np.full((BUCKETS, len(languages)), 0.5)
@@ -135,8 +149,12 @@ def identify(docs: DataFrame, languages: list[str], likelihood: np.ndarray) -> D
 
 
 def keep_known_languages(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """The documents of which one language makes up at least ``min_share``, with all columns."""
+    """The documents of which one language makes up at least ``min_share``, with all columns.
+
+    Without any labelled document no language is known, and all documents stay."""
     model = fit(docs.select("doc_id", "text", "lang"))
+    if not model[0]:
+        return docs
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1_000_000):

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sentinela.llm import (chat_format, decontamination, language_model, languages, main_text, near_duplicates,
                            packing, quality_rules, web_archives)
@@ -125,3 +126,13 @@ def test_page_without_end_of_head():
         page = main_text.Page(f"<html><head><title>t</title><script>x</script><meta charset=utf-8>{start}one")
         assert [text for _, text in page.texts()] == ["one"]
     assert main_text.Page("<head><noscript><p>a</noscript><title>t</title></head>").texts() == []
+
+
+def test_rare_language_is_learned(spark):
+    rows = [(n, "plain words", "aa") for n in range(3_000)] + [(n, "autres mots", "bb") for n in range(3_000, 3_005)]
+    assert languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)[0] == ["aa", "bb"]
+
+
+def test_documents_stay_without_labels(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert languages.keep_known_languages(unlabelled).count() == docs.count()
