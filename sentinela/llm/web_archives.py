@@ -4,8 +4,8 @@ A package follows the layout web-archive players use: ``archive/data.warc.gz``
 with the records, each compressed by itself, and ``indexes/index.cdxj`` with
 one line for each of them.  The ZIP only stores both, so that a record is a
 byte range of the package.  The reader finds the members through the ZIP or ZIP64 directory at
-the end of the file, reads the index and then just the ranges of the records;
-nothing is extracted.
+the end of the file, reads all indexes and then just the ranges of the records,
+each in the member that its index line names; nothing is extracted.
 
 Packages are written by Spark's text writer, which reaches every file system
 Spark does and replaces the work of lost tasks.  It ends each row with a line
@@ -175,6 +175,30 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return found
 
 
+def index_lines(file: pa.NativeFile, found: dict[str, tuple[int, int]]) -> dict[str, list[dict]]:
+    """Archive member -> the index lines of its records, from all indexes of a package."""
+    indexes = [name for name in found if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", name)]
+    if not indexes:
+        raise ValueError("the package has no index that can be read in place")
+    lines: dict[tuple[str, int], dict] = {}  # two indexes can list the same record
+    for index in indexes:
+        start, size = found[index]
+        text = file.read_at(size, start)
+        for line in (gzip.decompress(text) if index.endswith(".gz") else text).splitlines():
+            if line.strip() and not line.startswith(b"!"):
+                entry = json.loads(line[line.index(b" {"):])
+                # Other writers leave out the folder, and write numbers as text.
+                name = entry["filename"] if entry["filename"] in found else f"archive/{entry['filename']}"
+                if name not in found:
+                    raise ValueError(f"{index} names {entry['filename']}, which the package doesn't store")
+                offset = int(entry["offset"])
+                lines[name, offset] = entry | {"offset": offset, "length": int(entry["length"])}
+    members_lines: dict[str, list[dict]] = {}
+    for (name, _), entry in lines.items():
+        members_lines.setdefault(name, []).append(entry)
+    return members_lines
+
+
 def _ranges(lines: list[dict]) -> Iterator[tuple[int, int, list[dict]]]:
     """Group index lines in file order so that each group is one read."""
     group: list[dict] = []
@@ -214,9 +238,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             store, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
             with store.open_input_file(name) as file:
                 found = members(file)
-                (data, _), (index, size) = found[DATA], found[INDEX]
-                lines = [json.loads(line.partition(b" ")[2]) for line in file.read_at(size, index).splitlines()]
-                for start, stop, group in _ranges(lines):
+                reads = ((found[member][0], *part) for member, lines in index_lines(file, found).items()
+                         for part in _ranges(lines))
+                for data, start, stop, group in reads:
                     block = file.read_at(stop - start, data + start)
                     rows = [_parsed(gzip.decompress(block[(at := line["offset"] - start):at + line["length"]]))
                             for line in group]

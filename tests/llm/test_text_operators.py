@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+import zipfile
 
 import numpy as np
 import pyarrow as pa
@@ -136,3 +139,18 @@ def test_rare_language_is_learned(spark):
 def test_documents_stay_without_labels(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert languages.keep_known_languages(unlabelled).count() == docs.count()
+
+
+def test_package_with_two_archives(spark, scratch):
+    folder, lines = f"{scratch}/two-archives", []
+    os.makedirs(folder)
+    with zipfile.ZipFile(f"{folder}/a.wacz", "w") as package:
+        for number, name in enumerate(["one.warc.gz", "two.warc.gz"]):
+            payload = b"page %d" % number
+            data, line = web_archives._record({"id": number, "url": f"http://a/{number}", "payload": payload, "first": None,
+                                               "digest": hashlib.sha256(payload).hexdigest()})
+            package.writestr(f"archive/{name}", data)
+            lines.append(f"a)/{number} 2024 {json.dumps(line | {'filename': name, 'offset': '0'})}\n")
+        package.writestr("indexes/pages.cdxj", "".join(lines))
+    found = {(row.url, bytes(row.payload)) for row in web_archives.read_archives(spark, f"file://{folder}").collect()}
+    assert found == {("http://a/0", b"page 0"), ("http://a/1", b"page 1")}
