@@ -77,19 +77,23 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 def signatures(sets: list[np.ndarray], registers: int = REGISTERS) -> np.ndarray:
     """SuperMinHash signatures (``registers`` is a power of two).
 
-    All documents advance together, rank by rank; the permutation of a shingle
-    steps through the registers by an odd stride."""
+    All documents advance together, rank by rank, and each shingle shuffles its
+    registers only as far as its document needs them."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
     found = np.full((len(sets), registers), np.inf)
     steps = np.arange(registers, dtype=np.uint64) * _ODD[1]
+    order = np.tile(np.arange(registers, dtype=np.min_scalar_type(registers - 1)), (len(shingles), 1))
+    rows = np.arange(len(shingles))
     for rank in range(registers):
         draw = mix(shingles + steps[rank])
-        register = ((shingles >> np.uint64(8)) + np.uint64(rank) * (shingles | np.uint64(1))) % np.uint64(registers)
+        other = rank + (mix(draw + _ODD[3]) % np.uint64(registers - rank)).astype(np.int64)
+        register = order[rows, other]
+        order[rows, other] = order[rows, rank]
         np.minimum.at(found, (owner, register.astype(np.int64)), rank + (draw >> np.uint64(11)) * 2.0**-53)
         open_ = found.max(axis=1) > rank + 1
         left = open_[owner]
-        owner, shingles = owner[left], shingles[left]
+        owner, shingles, rows = owner[left], shingles[left], rows[left]
         if not len(owner):
             break
     return found

@@ -154,3 +154,10 @@ def test_package_with_two_archives(spark, scratch):
         package.writestr("indexes/pages.cdxj", "".join(lines))
     found = {(row.url, bytes(row.payload)) for row in web_archives.read_archives(spark, f"file://{folder}").collect()}
     assert found == {("http://a/0", b"page 0"), ("http://a/1", b"page 1")}
+
+
+def test_small_similar_sets_share_a_band():
+    sets = np.random.default_rng(1).integers(0, 2**64, (50_000, 4), np.uint64)
+    bands = [near_duplicates.signatures(list(some)).reshape(len(sets), -1, near_duplicates.BAND_ROWS)
+             for some in (sets, sets[:, :3])]
+    assert (~(bands[0] == bands[1]).all(axis=2).any(axis=1)).sum() <= 2
