@@ -193,8 +193,12 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no item was found, with all their columns."""
-    return docs.join(leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents in which no item was found, with all their columns.
+
+    A document without an id is known by a hash of its text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(found, key == F.col("leaking"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

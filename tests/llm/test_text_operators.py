@@ -161,3 +161,9 @@ def test_small_similar_sets_share_a_band():
     bands = [near_duplicates.signatures(list(some)).reshape(len(sets), -1, near_duplicates.BAND_ROWS)
              for some in (sets, sets[:, :3])]
     assert (~(bands[0] == bands[1]).all(axis=2).any(axis=1)).sum() <= 2
+
+
+def test_leaking_document_without_id_is_dropped(spark, docs):
+    items = spark.createDataFrame([(1, text(105, 20))], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items)
+    assert kept.filter("doc_id IS NULL").count() == 0 and kept.count() == docs.count() - 1
