@@ -167,3 +167,9 @@ def test_leaking_document_without_id_is_dropped(spark, docs):
     items = spark.createDataFrame([(1, text(105, 20))], "item_id long, text string")
     kept = decontamination.drop_contaminated(docs, items)
     assert kept.filter("doc_id IS NULL").count() == 0 and kept.count() == docs.count() - 1
+
+
+def test_rule_ablation(docs):
+    rows = {row.rule: (row.failed, row.only_this_rule) for row in quality_rules.ablation(quality_rules.ledger(docs)).collect()}
+    assert rows == {"too_short": (4, 4), "repetitive": (1, 1), "symbol_heavy": (0, 0), "shouting": (0, 0),
+                    "repeated_lines": (0, 0), "overlong_words": (0, 0)}
