@@ -28,11 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.columns import EARTH_RADIUS_KM, haversine_km, is_finite_position, unit_vector
+from sentinela.operators.lineage import stored
 
 # Distances equal within this many km are ties, won by the lowest station_id.
 TIE_KM = 1e-6
-# Rows of the station-cell table that may be broadcast.
-STATION_CELLS_BROADCAST_ROWS = 2_000_000
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -140,15 +139,11 @@ def nearest_station(points: DataFrame, stations: DataFrame, eps: float = 0.0,
     """
     pts = (points.where(is_finite_position("lat_municipio", "lon_municipio"))
            .select("lat_municipio", "lon_municipio").distinct())
-    cands = candidate_stations(stations)
-    n = cands.count()
-    s0, top = grid_levels(n)
-    # One row per candidate and level: the row count is known without a job.
+    cands = stored(candidate_stations(stations))
+    s0, top = grid_levels(cands.count())
     station_cells = (_cells(cands, "latitude", "longitude", s0, range(top + 1))
                      .select("L", "cx", "cy", "cz", "station_id",
                              F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")))
-    if n * (top + 1) <= STATION_CELLS_BROADCAST_ROWS:
-        station_cells = F.broadcast(station_cells)
     first = _first_occupied_level(pts, station_cells, s0, top)
     exact_level = F.least(F.col("L_first") + F.lit(2), F.lit(top))
     if eps <= 0 and delta_km <= 0:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.functions.columns import calendar_day, nan_to_null
+from sentinela.operators.lineage import stored
 
 MEASURES = ("tavg", "tmin", "tmax", "prcp")
 
@@ -41,41 +42,40 @@ def _conflict(n: Column) -> Column:
     return bad
 
 
-def daily_observations(fetches: DataFrame) -> DataFrame:
-    """One clean observation per (station_id, obs_date), with ``fetches`` = the
-    number of fetch rows that returned it.
+def _combined_days(fetches: DataFrame) -> DataFrame:
+    """Per station and day, the measures and whether its elements disagree.
 
-    A single aggregation by station and day (partial aggregation first, so
-    re-fetched days are combined before the shuffle).  Elements equal in all
-    four measures, NULL equal to NULL, are one observation; if a station-day
-    still has two different observations, evaluating the result raises."""
-    days = fetched_days(fetches)
+    A single aggregation (partial first, so re-fetched days are combined before
+    the shuffle)."""
     aggs = [F.count(F.lit(1)).alias("_n"), F.count_distinct("fetch_id").alias("fetches")]
     for m in MEASURES:
         aggs += [F.count(m).alias(f"_n_{m}"), F.min(m).alias(f"_lo_{m}"), F.max(m).alias(f"_hi_{m}")]
-    agg = days.groupBy("station_id", "obs_date").agg(*aggs)
-    checked = agg.where(
-        F.when(_conflict(F.col("_n")),
-               F.raise_error(F.concat(
-                   F.lit("conflicting weather observations for station "), F.col("station_id"),
-                   F.lit(" on "), F.col("obs_date").cast("string"))))
-        .otherwise(F.lit(True)))
-    return checked.select("station_id", "obs_date",
-                          *[F.col(f"_lo_{m}").alias(m) for m in MEASURES], "fetches")
-
-
-def conflicting_station_days(fetches: DataFrame) -> DataFrame:
-    """Station-days holding two or more different observations."""
-    days = fetched_days(fetches).drop("fetch_id").distinct()
-    return days.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("variants")).where(
-        F.col("variants") > 1)
-
-
-def validate_observations(fetches: DataFrame) -> None:
-    """Raise before anything is written: no observation at all, or a conflict."""
-    if fetched_days(fetches).isEmpty():
+    days = fetched_days(fetches).groupBy("station_id", "obs_date").agg(*aggs)
+    return days.select("station_id", "obs_date", *[F.col(f"_lo_{m}").alias(m) for m in MEASURES], "fetches",
+                       F.coalesce(_conflict(F.col("_n")), F.lit(False)).alias("conflict"))
+
+
+def daily_observations(fetches: DataFrame) -> DataFrame:
+    """One clean observation per (station_id, obs_date), with ``fetches`` = the
+    number of fetch rows that returned it.
+
+    Elements equal in all four measures, NULL equal to NULL, are one
+    observation; if a station-day still has two different observations,
+    evaluating the result raises."""
+    message = F.concat(F.lit("conflicting weather observations for station "), F.col("station_id"),
+                       F.lit(" on "), F.col("obs_date").cast("string"))
+    checked = _combined_days(fetches).where(F.when(F.col("conflict"), F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.drop("conflict")
+
+
+def validate_observations(fetches: DataFrame) -> DataFrame:
+    """``daily_observations`` computed once and checked before anything else is
+    written: raises if there is no observation at all, or a conflict."""
+    days = stored(_combined_days(fetches))
+    if days.isEmpty():
         raise NoWeatherError("no weather observation at all; nothing is written")
-    bad = conflicting_station_days(fetches).limit(5).collect()
+    bad = days.where("conflict").select("station_id", "obs_date").limit(5).collect()
     if bad:
         where = ", ".join(f"{r.station_id} on {r.obs_date}" for r in bad)
         raise ConflictingObservationError(f"conflicting weather observations: {where}")
+    return days.drop("conflict")

@@ -15,22 +15,19 @@ rerunning after any stop, or twice in a row, leaves the same tables.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.operators.cases import is_confirmed
 from sentinela.operators.seasonal import forecast_series, monthly_counts
-from sentinela.operators.weather import daily_observations, validate_observations
+from sentinela.operators.weather import validate_observations
 from sentinela.plans.inputs import prepared_cases, source
 from sentinela.plans.reports import dashboard_totals
 from sentinela.plans.weather import attach_weather, station_map
 from sentinela.sources.sinks import write_table
 from sentinela.sources.tables import TableSource
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StageTables:
@@ -52,15 +49,14 @@ def prepare(src: TableSource, table: str) -> DataFrame:
 def enrich(src: TableSource, prepared_table: str, table: str) -> DataFrame:
     """Stage 2: write the weather-enriched case table; returns it as written.
 
-    Fails before writing when there is no weather observation at all or one
-    station-day holds two different observations."""
+    Prints the number of rows written.  Fails before writing when there is no
+    weather observation at all or one station-day holds two different observations."""
     spark = src.spark
-    fetches = src.weather_fetches()
-    validate_observations(fetches)
+    observations = validate_observations(src.weather_fetches())
     cases = spark.table(prepared_table)
-    enriched = attach_weather(cases, station_map(cases, src.stations()), daily_observations(fetches))
+    enriched = attach_weather(cases, station_map(cases, src.stations()), observations)
     written = write_table(enriched, table, merge_schema=True)
-    log.info("wrote %d rows to %s", written.count(), table)
+    print(f"{table}: {written.count()} rows written")
     return written
 
 

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.columns import is_finite_position, month_start
 from sentinela.operators.joins import bounded_broadcast
-from sentinela.operators.lineage import materialize
+from sentinela.operators.lineage import materialize, stored
 from sentinela.operators.nearest import nearest_station as nearest_station_op
 from sentinela.operators.nearest import positions_without_station
 from sentinela.operators.weather import daily_observations
 from sentinela.plans.inputs import CASES_CTES_SQL, geography, prepared_cases, source
 from sentinela.sources.tables import TableSource
 
-# Rows of needed weather that may be broadcast to the case join; beyond this
-# the join shuffles both sides on (station_id, day).
-WEATHER_BROADCAST_ROWS = 5_000_000
 POSITION = ["lat_municipio", "lon_municipio"]
 
 ENRICHED_COLUMNS = (
@@ -103,10 +100,11 @@ def attach_weather(cases: DataFrame, assigned: DataFrame, observations: DataFram
 
     Weather is first cut to the assigned stations and, for each, to the days
     from its first to its last case (a semi-join on a bounded, broadcast list
-    of spans, which only drops days no case can match); if what remains is
-    small it is broadcast, else both sides shuffle on (station_id, day) and
-    adaptive execution splits skewed keys.  Row count is preserved: observations are unique per station-day
-    and positions unique in the map."""
+    of spans, which only drops days no case can match).  What remains is stored,
+    so that Spark joins it by its size in bytes: cases are not shuffled while it
+    is below ``spark.sql.autoBroadcastJoinThreshold``; above, adaptive execution
+    splits skewed keys.  Row count is preserved: observations are unique per
+    station-day and positions unique in the map."""
     with_station = attach_station(cases, assigned)
     if {"first_day", "last_day"} <= set(assigned.columns):
         spans = bounded_broadcast(assigned.groupBy("station_id").agg(
@@ -117,10 +115,8 @@ def attach_weather(cases: DataFrame, assigned: DataFrame, observations: DataFram
     else:
         ids = bounded_broadcast(assigned.select("station_id").distinct())
         needed = observations.join(ids, "station_id", "left_semi")
-    obs = needed.select("station_id", F.col("obs_date").alias("data_notificacao"),
-                      F.col("tavg").alias("temperatura_media"), F.col("prcp").alias("precipitacao"))
-    if obs.count() <= WEATHER_BROADCAST_ROWS:
-        obs = F.broadcast(obs)
+    obs = stored(needed.select("station_id", F.col("obs_date").alias("data_notificacao"),
+                               F.col("tavg").alias("temperatura_media"), F.col("prcp").alias("precipitacao")))
     enriched = with_station.join(obs, ["station_id", "data_notificacao"], "left")
     return enriched.select(*ENRICHED_COLUMNS, *keep)
 

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentinela.functions.columns import is_finite_position, month_start
-from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.lineage import materialize
 from sentinela.operators.nearest import nearest_station
 from sentinela.operators.weather import (
     MEASURES,
     ConflictingObservationError,
-    daily_observations,
     fetched_days,
     validate_observations,
 )
@@ -105,9 +103,8 @@ def enrich_batch(cases: DataFrame, stations: DataFrame, observations: DataFrame)
     """One micro-batch of prepared cases -> enriched rows.
 
     Every finite position of the batch gets its station by the nearest-station
-    rule (the rule depends only on the position and the stations, so any batch
-    split gives the same station).  ``read_enriched`` later drops the station
-    of positions that never had a dated case, as the batch job does."""
+    rule, whether or not a case there has a date.  A row depends on no other
+    case, so it is final, whatever the batches and their order."""
     positions = cases.where(is_finite_position(*POSITION)).select(*POSITION).distinct()
     with_station = attach_station(cases, materialize(nearest_station(positions, stations)))
     obs = observations.select("station_id", F.col("obs_date").alias("data_notificacao"),
@@ -123,9 +120,8 @@ def start_enrichment(spark: SparkSession, prepared_path: str, stations: DataFram
                      available_now: bool = True) -> StreamingQuery:
     """Append enriched rows for prepared cases as they arrive.
 
-    Each batch writes to ``output/cases/batch_id=<id>`` and the positions it
-    saw with a date to ``output/dated/batch_id=<id>``, overwriting on replay,
-    so a restart from the checkpoint neither drops nor repeats a case."""
+    Each batch writes to ``output/batch_id=<id>``, overwriting on replay, so a
+    restart from the checkpoint neither drops nor repeats a case."""
     obs = materialize(observations)
     reader = spark.readStream.options(**KEEP_LATE_FILES).schema(spark.read.parquet(prepared_path).schema)
     if max_files_per_trigger:
@@ -134,11 +130,7 @@ def start_enrichment(spark: SparkSession, prepared_path: str, stations: DataFram
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        enrich_batch(batch, stations, obs).write.mode("overwrite").parquet(
-            f"{output}/cases/batch_id={batch_id}")
-        (batch.where(F.col("data_notificacao").isNotNull() & is_finite_position(*POSITION))
-         .select(*POSITION).distinct()
-         .write.mode("overwrite").parquet(f"{output}/dated/batch_id={batch_id}"))
+        enrich_batch(batch, stations, obs).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -147,26 +139,19 @@ def start_enrichment(spark: SparkSession, prepared_path: str, stations: DataFram
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:
-    """The enriched table: a position keeps its station only if some case
-    there has a date, as in the batch enrichment."""
-    cases = spark.read.parquet(f"{output}/cases").drop("batch_id")
-    dated = (spark.read.parquet(f"{output}/dated").select(*POSITION).distinct()
-             .withColumn("_dated", F.lit(True)))
-    joined = cases.join(bounded_broadcast(dated), POSITION, "left")
-    return joined.withColumn(
-        "station_id", F.when(F.col("_dated"), F.col("station_id"))).select(*ENRICHED_COLUMNS)
+    """The enriched table written by ``start_enrichment``."""
+    return spark.read.parquet(output).select(*ENRICHED_COLUMNS)
 
 
 def streaming_cases_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage 1 as a stream, then stage 2 as a stream over its output, and
     return the enriched table."""
     src = source(spark, data_dir)
-    fetches = src.weather_fetches()
-    validate_observations(fetches)
+    observations = validate_observations(src.weather_fetches())
     streaming_prepare_cases(spark, data_dir)
     prepared_path = job_folder(spark, "streaming_prepare_cases", data_dir) + "/table"
     folder = job_folder(spark, "streaming_cases_with_weather", data_dir)
-    query = start_enrichment(spark, prepared_path, src.stations(), daily_observations(fetches),
+    query = start_enrichment(spark, prepared_path, src.stations(), observations,
                              f"{folder}/out", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_enriched(spark, f"{folder}/out")

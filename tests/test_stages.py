@@ -76,3 +76,33 @@ def test_readers_of_an_older_version_can_finish(spark):
     write_table(spark.createDataFrame([(2,)], "a int"), name)
     assert [row.a for row in first.collect()] == [1]
     assert [row.a for row in spark.table(name).collect()] == [2]
+
+
+def test_managed_tables_are_replaced_safely(spark, monkeypatch):
+    from sentinela.sources import sinks
+
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1,), (2,)], "a int").write.saveAsTable(name)
+    broken = spark.range(4).selectExpr("CAST(raise_error('made up for the test') AS INT) AS a")
+    with pytest.raises(Exception, match="made up"):
+        write_table(broken, name)
+    assert spark.table(name).count() == 2
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_publish", fail)
+        with pytest.raises(OSError):
+            write_table(spark.table(name), name)
+    assert spark.table(name).count() == 2
+    write_table(spark.table(name).where("a = 2"), name)
+    write_table(spark.table(name).selectExpr("a + 1 AS a"), name)
+    assert [row.a for row in spark.table(name).collect()] == [3]
+
+
+def test_rows_written_are_reported(spark, small, capsys):
+    t = names()
+    stages.prepare(source(spark, small), t.prepared)
+    written = stages.enrich(source(spark, small), t.prepared, t.enriched)
+    assert f"{t.enriched}: {written.count()} rows written" in capsys.readouterr().out

@@ -76,15 +76,17 @@ def test_weather_stream_dedupes_and_stops_on_conflict(spark, small, scratch):
 
 
 def test_enrichment_stream_survives_restart(spark, small, scratch):
+    from sentinela.operators.nearest import nearest_station
     from sentinela.operators.weather import daily_observations
-    from sentinela.plans.weather import ENRICH_CASES_WITH_WEATHER_SQL
+    from sentinela.plans.weather import POSITION, attach_weather
     from sentinela.streaming.weather import read_enriched, start_enrichment
 
     base = f"{scratch}/estream_{uuid.uuid4().hex[:6]}"
     src = source(spark, small)
     prepared = prepared_cases(src).withColumn("_late", F.rand(seed=3) < 0.4)
-    # Undated rows first: their positions get a station only if a dated case
-    # there arrives, in any batch.
+    # One position with undated cases alone: they get its station all the same.
+    prepared = prepared.unionByName(prepared.where("lat_municipio IS NOT NULL").limit(1).withColumns(
+        {"data_notificacao": F.lit(None).cast("date"), "lat_municipio": F.lit(-1.25), "_late": F.lit(False)}))
     early = prepared.where(~F.col("_late") | F.col("data_notificacao").isNull()).drop("_late")
     late = prepared.where(F.col("_late") & F.col("data_notificacao").isNotNull()).drop("_late")
     early.repartition(3).write.parquet(f"{base}/in/early")
@@ -94,4 +96,8 @@ def test_enrichment_stream_survives_restart(spark, small, scratch):
     late.repartition(2).write.parquet(f"{base}/in/late")
     run(start_enrichment(spark, glob, src.stations(), obs, f"{base}/out", f"{base}/ck", max_files_per_trigger=1))
     run(start_enrichment(spark, glob, src.stations(), obs, f"{base}/out", f"{base}/ck"))
-    assert_same(read_enriched(spark, f"{base}/out"), duck(small), ENRICH_CASES_WITH_WEATHER_SQL)
+    cases = prepared.drop("_late")
+    want = attach_weather(cases, nearest_station(cases, src.stations()), obs)
+    got = read_enriched(spark, f"{base}/out")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert got.where("lat_municipio = -1.25 AND station_id IS NOT NULL").count() == 1
