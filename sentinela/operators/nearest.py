@@ -166,6 +166,33 @@ def nearest_station(points: DataFrame, stations: DataFrame, eps: float = 0.0,
     return done.unionByName(exact)
 
 
+def nearest_stations(points: DataFrame, stations: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of ``stations`` (all, if fewer) for each distinct finite
+    position: columns as ``nearest_station``, plus ``rank`` from 1.
+
+    Stations at one position all count.  Distances are compared to ``TIE_KM``;
+    ties go by ``station_id``.  The finest block of cells that holds k stations
+    bounds the kth distance, as it does for the nearest one."""
+    pts = (points.where(is_finite_position("lat_municipio", "lon_municipio"))
+           .select("lat_municipio", "lon_municipio").distinct())
+    usable = stored(stations.where(is_finite_position("latitude", "longitude"))
+                    .select("station_id", "latitude", "longitude").distinct())
+    number = usable.count()
+    s0, top = grid_levels(number)
+    cells = _cells(usable, "latitude", "longitude", s0, range(top + 1)).select(
+        "L", "cx", "cy", "cz", "station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
+    filled = cells.groupBy("L", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n"))
+    around = _neighbours(_cells(pts, "lat_municipio", "lon_municipio", s0, range(top + 1)))
+    enough = (around.join(filled, ["L", "cx", "cy", "cz"]).groupBy("lat_municipio", "lon_municipio", "L")
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= min(k, number))
+              .groupBy("lat_municipio", "lon_municipio").agg(F.min("L").alias("L_first")))
+    level = F.least(F.col("L_first") + F.lit(2), F.lit(top))
+    pairs = _pairs_at(enough.withColumn("L_search", level), "L_search", cells, s0)
+    order = Window.partitionBy("lat_municipio", "lon_municipio").orderBy(F.round("distance_km", 6), "station_id")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "lat_municipio", "lon_municipio", "station_id", "distance_km", "rank")
+
+
 def positions_without_station(points: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct finite positions for which no candidate station exists at all
     (so, empty as soon as any station has a usable position)."""
