@@ -42,15 +42,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *partitions: str) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint folder and read it from there.
 
     Like ``materialize``, and Spark knows the size in bytes of what it then
     joins, so it broadcasts a small side by itself and shuffles a large one.
+    ``partitions`` name columns by whose values the files are divided.
     The folder goes when the application ends."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
