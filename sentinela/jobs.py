@@ -3,7 +3,8 @@ by configuration."""
 
 from __future__ import annotations
 
-from sentinela.plans import forest, reports, risk, series, stages, surveillance, waves, weather, weather_terms
+from sentinela.plans import (clusters, fetch_plan, forest, interpolation, levels, monthly_weather, refresh, reports,
+                             risk, series, stages, surveillance, waves, weather, weather_lags, weather_terms)
 from sentinela.streaming import cases as streaming_cases
 from sentinela.streaming import weather as streaming_weather
 
@@ -12,6 +13,14 @@ JOBS = {
     "enrich_cases_with_weather": stages.enrich_cases_with_weather,
     "forecast_national_cases": stages.forecast_national_cases,
     "refresh_all_stages": stages.refresh_all_stages,
+    "take_in_extracts": refresh.take_in_extracts,
+    "enrich_cases_by_month": monthly_weather.enrich_cases_by_month,
+    "interpolate_case_weather": interpolation.interpolate_case_weather,
+    "plan_weather_fetches": fetch_plan.plan_weather_fetches,
+    "weather_lag_effects": weather_lags.weather_lag_effects,
+    "forecast_all_levels": levels.forecast_all_levels,
+    "forecast_summary": series.forecast_summary,
+    "space_time_clusters": clusters.space_time_clusters,
     "union_extracts": reports.union_extracts,
     "extract_schema_check": reports.extract_schema_check,
     "repeated_notification_rows": reports.repeated_notification_rows,

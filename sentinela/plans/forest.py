@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions import codebooks as cb
+from sentinela.operators.lineage import stored
 from sentinela.operators.seasonal import HORIZON_MONTHS, seasonal_features, with_calendar_features
 from sentinela.plans.series import regional_monthly_counts
 
@@ -24,7 +25,8 @@ def forest_panel_forecast(series: DataFrame, group: str, horizon: int = HORIZON_
                           seed: int = 42, num_trees: int = 50, max_depth: int = 6) -> DataFrame:
     """Train one forest on every group's monthly series and forecast
     ``horizon`` months after each group's last observed month."""
-    panel = seasonal_features(series, [group]).withColumn(
+    # The fit reads the panel many times: keep it instead of counting cases again.
+    panel = stored(seasonal_features(series, [group])).withColumn(
         "_group", F.coalesce(F.col(group).cast("string"), F.lit(cb.UNKNOWN_PLACE)))
     ends = panel.groupBy(group, "_group").agg(F.max("Mes").alias("_last"), F.max("t").alias("_t"))
     future = ends.select(group, "_group", "_last", "_t",

@@ -195,6 +195,11 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, horizon: int = 3
     return rows.select("origin_t", "t", "Mes", "horizon", "y", prediction().alias("predicted"))
 
 
+def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national forecast as month and predicted cases alone."""
+    return forecast_series(monthly_confirmed_series(spark, data_dir)).select("Mes", "casos_previstos")
+
+
 # ---------------------------------------------------------------------------
 # Per-group models
 

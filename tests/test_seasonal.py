@@ -118,3 +118,11 @@ def test_window_fit_equals_grouped_fit(spark, small):
     grouped = fit_seasonal_trend(feats).first()
     per_row = with_series_fit(feats, window=Window.partitionBy()).first()
     assert per_row.b_sin == pytest.approx(grouped.b_sin)
+
+
+def test_forecast_summary(spark, small):
+    from sentinela.plans.series import forecast_summary, forecast_timeline
+
+    rows = {row.Mes: row.casos_previstos for row in forecast_summary(spark, small).collect()}
+    ahead = forecast_timeline(spark, small).where("serie = 'forecast'").collect()
+    assert len(rows) == 24 and all(abs(rows[row.Mes] - row.value) < 1e-6 for row in ahead)
