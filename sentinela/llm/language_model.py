@@ -1,16 +1,18 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 A word's probability is that of its class given the words before it, times
-that of the word within its class.  The class comes from a softmax over hashed
-features: the previous word, the one before it (skip) and both together, each
-by whole words and, as a back-off for rare ones, by the words' endings.
+that of the word within its class.  The class is reached by decisions that halve
+the classes again and again, each a maximum-entropy model over hashed features:
+the previous word, the one before it (skip) and both together, each by whole
+words and, as a back-off for rare ones, by the words' endings.
 Within a class words keep their relative frequency in all training texts, with
 one place for unseen words, as in the unigram base score.
 
 Word counts cover every training text and are joined to the scored words:
 those of the most frequent words inside the tasks, all others by a shuffle.
-Classes and feature weights are fitted on all of them too, by distributed
-gradient updates: every task sums up its texts, and Spark adds up the sums.
+Classes and feature weights are fitted on all of them too: every task goes over
+its texts once in small gradient steps, and the tasks' weights are averaged.
+So weights are shipped once, however many texts there are.
 
 NULL and empty texts consist of the closing token alone.  Without training
 texts every word is unseen.  Repeated rows are scored one by one.
@@ -32,12 +34,15 @@ from sentinela.llm.near_duplicates import word_hashes
 from sentinela.llm.support import flat_words, in_fold, saved, table, text_slices
 
 FREQUENT_WORDS = 65_536
-CLASSES, UNITS, PAIRS, UPDATES = 64, 4096, 8192, 10
+CLASSES, UNITS, PAIRS = 64, 4096, 8192
+DECISIONS = 6  # each halves the classes
+#: Tokens in a gradient step, which also keeps working arrays small, and the first step's length.
+STEP, RATE = 2048, 0.15
 #: Bits that tell words of one unit apart, and bits of a whole-word feature's weight row.
 WORD_BITS, ROW_BITS = 14, 15
 CODES = UNITS << WORD_BITS
 ENDING_ROWS = 2 * UNITS + PAIRS
-SUM_BLOCKS = 16  # parts in which the tasks' sums are added up
+SUM_BLOCKS = 16  # parts in which the tasks' weights are averaged
 #: The closing token; no word is empty.
 END = ""
 
@@ -45,8 +50,8 @@ END = ""
 @dataclass
 class ClassModel:
     class_of: np.ndarray  # of each unit
-    weights: np.ndarray  # of each feature and class
-    bias: np.ndarray
+    weights: np.ndarray  # of each feature and decision
+    bias: np.ndarray  # of each decision
 
 
 def word_units(words: pa.Array) -> np.ndarray:
@@ -96,7 +101,7 @@ def context_features(previous: np.ndarray, skipped: np.ndarray) -> np.ndarray:
 def count_words(docs: DataFrame) -> DataFrame:
     """Columns word and n over all texts, the closing token included."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=16_000_000):
+        for batch in text_slices(batches, max_bytes=8_000_000):
             counts = flat_words(batch.column("text"))[0].value_counts()
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([counts.field(0), pa.array([END], pa.large_string())]).cast(pa.string()),
@@ -105,117 +110,126 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_events(texts: DataFrame) -> DataFrame:
-    """Columns event (a token's unit after the codes of the two before it) and n.
-
-    Events are counted slice by slice, so one can have several rows; those of a
-    slice are in order."""
+def _unit_counts(counts: DataFrame) -> np.ndarray:
+    """How often each unit occurs, from the counts of words."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=16_000_000):
-            _, _, codes, previous, skipped = _sequence(batch.column("text"))
-            events, n = np.unique(
-                (previous * CODES + skipped) * UNITS + (codes >> WORD_BITS), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(events), pa.array(n, pa.int32())], ["event", "n"])
+        for batch in batches:
+            units = word_units(batch.column("word").cast(pa.large_string()))
+            yield pa.RecordBatch.from_arrays([pa.array(units), batch.column("n")], ["unit", "n"])
+
+    found = counts.mapInArrow(rows, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(UNITS)
+    total[found["unit"].to_numpy(int)] = found["n"].to_numpy(float)
+    return total
 
-    return texts.select("text").mapInArrow(rows, "event long, n int")
 
+def _one_part_per_core(texts: DataFrame) -> DataFrame:
+    return texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
 
-def _total(events: DataFrame, add: Callable[..., None], shape: tuple) -> np.ndarray:
-    """The sum over all events.  ``add(total, previous, skipped, units, n)`` adds some of them.
 
-    There is one array for each core, however many events there are."""
-    def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        # Small steps keep the working arrays in the processor's cache.
-        for batch in (batch.slice(start, 1_000) for batch in batches for start in range(0, batch.num_rows, 1_000)):
-            event, n = (batch.column(name).to_numpy() for name in ("event", "n"))
-            context = event >> 12
-            add(total, context >> 26 & CODES - 1, context & CODES - 1, event & UNITS - 1, n)
-        for block, part in enumerate(np.array_split(total, SUM_BLOCKS)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([part.astype(np.float32).tobytes()])], ["block", "part"])
+def _word_classes(texts: DataFrame, total: np.ndarray) -> np.ndarray:
+    """Group units that follow the same units: all of them are halved again and
+    again where they differ most, so that classes with close numbers are alike."""
+    directions = np.random.default_rng(7).normal(size=(UNITS, 32)) / np.sqrt(np.maximum(total, 1))[:, None]
 
-    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def projected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points = np.zeros((UNITS, 32))
+        for batch in text_slices(batches):
+            _, _, codes, previous, _ = _sequence(batch.column("text"))
+            pairs, n = np.unique((codes >> WORD_BITS) * UNITS + (previous >> WORD_BITS), return_counts=True)
+            for k, direction in enumerate(directions.T):
+                points[:, k] += np.bincount(pairs // UNITS, n * direction[pairs % UNITS], UNITS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(UNITS)), pa.array(list(points))], ["unit", "point"])
+
+    parts = _one_part_per_core(texts).mapInArrow(projected, "unit long, point array<double>")
+    sums = parts.groupBy("unit").agg(*[F.sum(F.col("point")[k]) for k in range(32)]).toPandas().to_numpy(float)
+    points = np.zeros((UNITS, 32))
+    points[sums[:, 0].astype(int)] = sums[:, 1:]
+    points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
+    class_of = np.zeros(UNITS, np.int64)
+    for _ in range(DECISIONS):
+        upper = np.zeros(UNITS, np.int64)
+        for half in range(class_of.max() + 1):
+            members = np.flatnonzero(class_of == half)
+            if not len(members):
+                continue
+            spread = (points[members] - np.average(points[members], axis=0, weights=total[members] + 1e-9))
+            main = np.linalg.eigh(spread.T @ (spread * total[members, None]))[1][:, -1]
+            order = members[np.argsort(spread @ main, kind="stable")]
+            reached = np.cumsum(total[order]) - total[order] / 2
+            upper[order[reached > total[order].sum() / 2]] = 1
+        class_of = 2 * class_of + upper
+    return class_of
+
+
+def _decisions(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The decisions that lead to each class, and whether its upper half is taken."""
+    level = np.arange(DECISIONS)[:, None]
+    return (1 << level) + (classes >> DECISIONS - level), classes >> DECISIONS - 1 - level & 1
+
+
+def _active(features: np.ndarray, decisions: np.ndarray) -> np.ndarray:
+    """Places of the weights that each decision adds up."""
+    return features[:, None] * CLASSES + decisions
+
+
+def class_log_probabilities(model: ClassModel, previous: np.ndarray, skipped: np.ndarray,
+                            classes: np.ndarray) -> np.ndarray:
+    """Log-probability of each token's class after the two tokens before it."""
+    found = np.empty(len(classes))
+    for start in range(0, len(classes), STEP):
+        step = slice(start, start + STEP)
+        decisions, upper = _decisions(classes[step])
+        places = _active(context_features(previous[step], skipped[step]), decisions)
+        odds = model.weights.reshape(-1)[places].sum(axis=0, dtype=np.float32) + model.bias[decisions]
+        found[step] = -np.logaddexp(0, np.where(upper, -odds, odds)).sum(axis=0)
+    return found
+
+
+def fit(training: DataFrame, counts: DataFrame | None = None) -> ClassModel:
+    """Learn classes and weights from the column text; ``counts`` are its words, if counted before."""
+    total = _unit_counts(count_words(training) if counts is None else counts)
+    class_of = _word_classes(training, total)
+    decisions, upper = _decisions(class_of)
+    taken, passed = (np.bincount(decisions.ravel(), (total * side).ravel(), CLASSES) + 0.5 for side in (upper, 1 - upper))
+    bias = np.log(taken / passed).astype(np.float32)
+    rows = ENDING_ROWS + (3 << ROW_BITS)
+
+    def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Gradient steps over the task's texts, shorter for weights that moved much before."""
+        weights, moved = np.zeros((2, rows * CLASSES), np.float32)
+        for batch in text_slices(batches):
+            _, _, codes, previous, skipped = _sequence(batch.column("text"))
+            classes = class_of[codes >> WORD_BITS]
+            for start in range(0, len(codes), STEP):
+                step = slice(start, start + STEP)
+                decisions, upper = _decisions(classes[step])
+                places = _active(context_features(previous[step], skipped[step]), decisions)
+                odds = weights[places].sum(axis=0) + bias[decisions]
+                missed = (upper - 1 / (1 + np.exp(-odds))).astype(np.float32)
+                missed, places = np.broadcast_to(missed, places.shape).ravel(), places.ravel()
+                np.add.at(moved, places, missed * missed)
+                np.add.at(weights, places, RATE * missed / np.sqrt(moved[places] + 1e-6))
+        for block, part in enumerate(zip(np.array_split(weights, SUM_BLOCKS), np.array_split(moved, SUM_BLOCKS))):
+            part = np.stack([part[0], np.sqrt(part[1])], axis=1).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()])], ["block", "part"])
+
+    def averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The tasks' mean of each weight; those that learned more about it count more."""
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, part in zip(batch.column("block").to_pylist(), batch.column("part")):
-                sums[block] = sums.get(block, 0.0) + np.frombuffer(part.as_buffer(), np.float32).astype(float)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([part.astype(np.float32).tobytes() for part in sums.values()],
-                                                        pa.binary())], ["block", "part"])
-
-    parts = events.coalesce(events.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        filled, "block int, part binary").repartition(SUM_BLOCKS, "block").mapInArrow(summed, "block int, part binary")
+                weights, moved = np.frombuffer(part.as_buffer(), np.float16).reshape(-1, 2).T.astype(np.float32)
+                sums[block] = sums.get(block, 0) + np.stack([weights * moved ** 2, moved ** 2])
+        means = [(part[0] / np.maximum(part[1], 1e-9)).astype(np.float16).tobytes() for part in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "part"])
+
+    schema = "block int, part binary"
+    parts = _one_part_per_core(training).mapInArrow(learned, schema).repartition(SUM_BLOCKS, "block").mapInArrow(
+        averaged, schema)
     found = {row["block"]: row["part"] for row in parts.collect()}
-    if not found:  # no task ran
-        return np.zeros(shape, np.float32)
-    return np.concatenate([np.frombuffer(found[block], np.float32) for block in sorted(found)]).reshape(shape)
-
-
-def _word_classes(events: DataFrame) -> np.ndarray:
-    """Group units that follow the same units, by k-means over projected context counts."""
-    def frequency(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
-        total += np.bincount(units, n, UNITS)
-
-    total = _total(events, frequency, (UNITS,))
-    directions = np.random.default_rng(7).normal(size=(32, UNITS)) / np.sqrt(np.maximum(total, 1))
-
-    def projected(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
-        for k, direction in enumerate(directions):
-            total[:, k] += np.bincount(units, n * direction[previous >> WORD_BITS], UNITS)
-
-    points = _total(events, projected, (UNITS, 32))
-    points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
-    centres = points[np.argsort(-total, kind="stable")[:CLASSES]]
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(axis=1)
-        sums = np.stack([np.bincount(nearest, points[:, k] * np.sqrt(total), CLASSES) for k in range(32)], axis=1)
-        centres = np.where(np.any(sums, axis=1, keepdims=True), sums, centres)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
-    return (points @ centres.T).argmax(axis=1)
-
-
-def class_log_probabilities(model: ClassModel, features: np.ndarray) -> np.ndarray:
-    """Log-probability of every class at each token."""
-    logits = model.weights[features[0]] + model.bias
-    for feature in features[1:]:
-        logits += model.weights[feature]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def fit(training: DataFrame) -> ClassModel:
-    """Learn classes and weights from the column text."""
-    events = saved(count_events(training))
-    shape = (ENDING_ROWS + (3 << ROW_BITS) + 1, CLASSES)  # the last row is the bias
-    class_of, weights = _word_classes(events), np.zeros(shape, np.float32)
-
-    def observed(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
-        for feature in (*context_features(previous, skipped), len(total) - 1):
-            np.add.at(total.reshape(-1), feature * CLASSES + class_of[units], n.astype(float))
-
-    seen = _total(events, observed, shape)
-    active = len(context_features(*np.zeros((2, 1), np.int64))) + 1
-    for _ in range(UPDATES):
-        model = ClassModel(class_of, weights[:-1], weights[-1])
-
-        def expected(total: np.ndarray, previous: np.ndarray, skipped: np.ndarray, units: np.ndarray, n: np.ndarray):
-            # Equal contexts stand together and have the same chances.
-            starts = np.flatnonzero(np.diff(previous, prepend=-1) | np.diff(skipped, prepend=-1))
-            features = context_features(previous[starts], skipped[starts])
-            chance = np.exp(class_log_probabilities(model, features))
-            chance *= np.add.reduceat(n, starts)[:, None].astype(np.float32)
-            total[-1] += chance.sum(axis=0)
-            chance = chance.astype(float).reshape(-1)
-            for feature in features:
-                np.add.at(total.reshape(-1), (feature[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), chance)
-
-        hoped = _total(events, expected, shape)
-        # The features that are active together share the step.
-        step = seen - hoped
-        step /= active * (hoped + 2)
-        weights += np.clip(step, -1, 1, out=step)
-    return ClassModel(class_of, weights[:-1], weights[-1])
+    weights = np.frombuffer(b"".join(found[block] for block in sorted(found)), np.float16)
+    return ClassModel(class_of, (weights if found else np.zeros(rows * CLASSES, np.float16)).reshape(rows, CLASSES), bias)
 
 
 def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
@@ -246,8 +260,7 @@ def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
             before = lambda values: np.concatenate([[0], np.cumsum(values)])
             per_text = lambda values: np.diff(before(values)[offsets])
             found = model.class_of[codes >> WORD_BITS]
-            chance = class_log_probabilities(model, context_features(previous, skipped))
-            chance = chance[np.arange(len(codes)), found] / np.log(10)
+            chance = class_log_probabilities(model, previous, skipped, found) / np.log(10)
             model_part = np.diff(before(chance - np.log10(room)[found])[offsets + np.arange(len(offsets))])
             rare_words = pa.ListArray.from_arrays(
                 pa.array(before(rare)[offsets], pa.int32()), words.filter(pa.array(rare)).cast(pa.string()))
@@ -274,5 +287,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; one in five is held out from training."""
     docs, held_out = table(spark, data_dir, "documents").select("doc_id", "text"), in_fold("doc_id", 5, 1)
     training = docs.filter(~held_out)
-    rows = score(docs, saved(count_words(training)), fit(training))
+    counts = saved(count_words(training))
+    rows = score(docs, counts, fit(training, counts))
     return rows.select("doc_id", held_out.alias("held_out"), *rows.columns[1:])

@@ -124,6 +124,15 @@ def test_language_model_tells_words_with_one_ending_apart(spark):
     assert score[1] > score[2] + 0.1
 
 
+def test_language_model_learns_in_few_jobs(spark):
+    texts = spark.createDataFrame([(n, "the sun shines") for n in range(50)], "doc_id long, text string")
+    spark.sparkContext.setJobGroup("fit", "learn a language model")
+    language_model.fit(texts)
+    spark.sparkContext.setJobGroup("", "")
+    # Each further pass would ship all weights to every task and back.
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) <= 8
+
+
 def test_page_without_end_of_head():
     for start in ("<body><p>", "<p>", ""):
         page = main_text.Page(f"<html><head><title>t</title><script>x</script><meta charset=utf-8>{start}one")
