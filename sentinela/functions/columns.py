@@ -47,7 +47,11 @@ def parse_compact_date(column: str | Column) -> Column:
     ISO text, padded or short text and impossible days (``20230230``) are NULL.
     """
     c = F.col(column) if isinstance(column, str) else column
-    return F.when(c.rlike(_COMPACT_DATE), F.try_to_date(c, "yyyyMMdd"))
+    # ISO text is read much faster than text with a pattern, and so is a number
+    # of 8 digits; only years before 1000 need the expression.
+    digits = (F.octet_length(c) == 8) & ((c.try_cast("int") >= 10_000_000) | c.rlike(_COMPACT_DATE))
+    iso = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when(digits, iso.try_cast("date"))
 
 
 def age_years(notification_year: str | Column, birth_year: str | Column) -> Column:

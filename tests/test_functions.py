@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentinela.functions import columns
 from sentinela.functions import codebooks as cb
 from sentinela.functions.columns import (
     age_years,
@@ -94,3 +95,13 @@ def test_haversine_wraps_the_date_line(spark):
     near, far = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert near == pytest.approx(22.239, abs=0.01)
     assert far > near
+
+
+def test_compact_dates_equal_the_pattern(spark):
+    # Made up: text that is nearly a date.
+    odd = ["20240229", "20230229", "00000101", "09991231", "2023011 ", " 2023011", "2023-1-1", "+2023011", "2023011T",
+           "20230100", "20231301", "2023010.", "99991231", "", None]
+    rows = spark.createDataFrame([(text,) for text in odd], "text string").select(
+        columns.parse_compact_date("text").alias("found"),
+        F.expr(r"CASE WHEN text RLIKE '^[0-9]{8}$' THEN try_to_date(text, 'yyyyMMdd') END").alias("wanted"))
+    assert rows.where("NOT found <=> wanted").count() == 0 and rows.where("found IS NOT NULL").count() >= 3
