@@ -42,7 +42,9 @@ STEP, RATE = 2048, 0.15
 WORD_BITS, ROW_BITS = 14, 15
 CODES = UNITS << WORD_BITS
 ENDING_ROWS = 2 * UNITS + PAIRS
-SUM_BLOCKS = 16  # parts in which the tasks' weights are averaged
+SUM_BLOCKS = 128  # parts in which the tasks' weights are averaged, each a small row
+#: Text that a task takes apart at a time: codes and contexts of its words need many times its size.
+SLICE_BYTES = 500_000
 #: The closing token; no word is empty.
 END = ""
 
@@ -101,7 +103,7 @@ def context_features(previous: np.ndarray, skipped: np.ndarray) -> np.ndarray:
 def count_words(docs: DataFrame) -> DataFrame:
     """Columns word and n over all texts, the closing token included."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=8_000_000):
+        for batch in text_slices(batches, max_bytes=2_000_000):
             counts = flat_words(batch.column("text"))[0].value_counts()
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([counts.field(0), pa.array([END], pa.large_string())]).cast(pa.string()),
@@ -134,7 +136,7 @@ def _word_classes(texts: DataFrame, total: np.ndarray) -> np.ndarray:
 
     def projected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = np.zeros((UNITS, 32))
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=2 * SLICE_BYTES):
             _, _, codes, previous, _ = _sequence(batch.column("text"))
             pairs, n = np.unique((codes >> WORD_BITS) * UNITS + (previous >> WORD_BITS), return_counts=True)
             for k, direction in enumerate(directions.T):
@@ -198,7 +200,7 @@ def fit(training: DataFrame, counts: DataFrame | None = None) -> ClassModel:
     def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Gradient steps over the task's texts, shorter for weights that moved much before."""
         weights, moved = np.zeros((2, rows * CLASSES), np.float32)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             _, _, codes, previous, skipped = _sequence(batch.column("text"))
             classes = class_of[codes >> WORD_BITS]
             for start in range(0, len(codes), STEP):
@@ -225,7 +227,7 @@ def fit(training: DataFrame, counts: DataFrame | None = None) -> ClassModel:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "part"])
 
     schema = "block int, part binary"
-    parts = _one_part_per_core(training).mapInArrow(learned, schema).repartition(SUM_BLOCKS, "block").mapInArrow(
+    parts = _one_part_per_core(training).mapInArrow(learned, schema).repartition(SUM_BLOCKS // 8, "block").mapInArrow(
         averaged, schema)
     found = {row["block"]: row["part"] for row in parts.collect()}
     weights = np.frombuffer(b"".join(found[block] for block in sorted(found)), np.float16)
@@ -253,7 +255,7 @@ def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        for batch in text_slices(batches, max_bytes=500_000):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             words, offsets, codes, previous, skipped = _sequence(batch.column("text"))
             at = pc.fill_null(pc.index_in(words, known), len(known)).to_numpy()
             rare = at == len(known)
