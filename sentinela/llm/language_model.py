@@ -11,8 +11,8 @@ one place for unseen words, as in the unigram base score.
 Word counts cover every training text and are joined to the scored words:
 those of the most frequent words inside the tasks, all others by a shuffle.
 Classes and feature weights are fitted on all of them too: every task goes over
-its texts once in small gradient steps, and the tasks' weights are averaged.
-So weights are shipped once, however many texts there are.
+its texts in small gradient steps for one half of the decisions, and the tasks'
+weights are averaged.  So weights are shipped once, however many texts there are.
 
 NULL and empty texts consist of the closing token alone.  Without training
 texts every word is unseen.  Repeated rows are scored one by one.
@@ -36,6 +36,7 @@ from sentinela.llm.support import flat_words, in_fold, saved, table, text_slices
 FREQUENT_WORDS = 65_536
 CLASSES, UNITS, PAIRS = 64, 4096, 8192
 DECISIONS = 6  # each halves the classes
+HALF = CLASSES // 2  # decisions whose weights a task holds, to need half the memory
 #: Tokens in a gradient step, which also keeps working arrays small, and the first step's length.
 STEP, RATE = 2048, 0.15
 #: Bits that tell words of one unit apart, and bits of a whole-word feature's weight row.
@@ -170,9 +171,9 @@ def _decisions(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (1 << level) + (classes >> DECISIONS - level), classes >> DECISIONS - 1 - level & 1
 
 
-def _active(features: np.ndarray, decisions: np.ndarray) -> np.ndarray:
-    """Places of the weights that each decision adds up."""
-    return features[:, None] * CLASSES + decisions
+def _active(features: np.ndarray, decisions: np.ndarray, width: int = CLASSES) -> np.ndarray:
+    """Places of the weights that each decision adds up, with ``width`` decisions a feature."""
+    return features[:, None] * width + decisions
 
 
 def class_log_probabilities(model: ClassModel, previous: np.ndarray, skipped: np.ndarray,
@@ -197,24 +198,31 @@ def fit(training: DataFrame, counts: DataFrame | None = None) -> ClassModel:
     bias = np.log(taken / passed).astype(np.float32)
     rows = ENDING_ROWS + (3 << ROW_BITS)
 
-    def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Gradient steps over the task's texts, shorter for weights that moved much before."""
-        weights, moved = np.zeros((2, rows * CLASSES), np.float32)
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            _, _, codes, previous, skipped = _sequence(batch.column("text"))
-            classes = class_of[codes >> WORD_BITS]
-            for start in range(0, len(codes), STEP):
-                step = slice(start, start + STEP)
-                decisions, upper = _decisions(classes[step])
-                places = _active(context_features(previous[step], skipped[step]), decisions)
-                odds = weights[places].sum(axis=0) + bias[decisions]
-                missed = (upper - 1 / (1 + np.exp(-odds))).astype(np.float32)
-                missed, places = np.broadcast_to(missed, places.shape).ravel(), places.ravel()
-                np.add.at(moved, places, missed * missed)
-                np.add.at(weights, places, RATE * missed / np.sqrt(moved[places] + 1e-6))
-        for block, part in enumerate(zip(np.array_split(weights, SUM_BLOCKS), np.array_split(moved, SUM_BLOCKS))):
-            part = np.stack([part[0], np.sqrt(part[1])], axis=1).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()])], ["block", "part"])
+    def learner(levels: slice) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """For one half of the decisions, as no decision depends on another's weights."""
+        first = 0 if levels.start is None else SUM_BLOCKS // 2
+
+        def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Gradient steps over the task's texts, shorter for weights that moved much before."""
+            weights, moved = np.zeros((2, rows * HALF), np.float32)
+            for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+                _, _, codes, previous, skipped = _sequence(batch.column("text"))
+                classes = class_of[codes >> WORD_BITS]
+                for start in range(0, len(codes), STEP):
+                    step = slice(start, start + STEP)
+                    decisions, upper = (part[levels] for part in _decisions(classes[step]))
+                    places = _active(context_features(previous[step], skipped[step]), decisions % HALF, HALF)
+                    odds = weights[places].sum(axis=0) + bias[decisions]
+                    missed = (upper - 1 / (1 + np.exp(-odds))).astype(np.float32)
+                    missed, places = np.broadcast_to(missed, places.shape).ravel(), places.ravel()
+                    np.add.at(moved, places, missed * missed)
+                    np.add.at(weights, places, RATE * missed / np.sqrt(moved[places] + 1e-6))
+            blocks = zip(np.array_split(weights, SUM_BLOCKS // 2), np.array_split(moved, SUM_BLOCKS // 2))
+            for block, part in enumerate(blocks, first):
+                part = np.stack([part[0], np.sqrt(part[1])], axis=1).astype(np.float16)
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()])], ["block", "part"])
+
+        return learned
 
     def averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The tasks' mean of each weight; those that learned more about it count more."""
@@ -227,11 +235,15 @@ def fit(training: DataFrame, counts: DataFrame | None = None) -> ClassModel:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "part"])
 
     schema = "block int, part binary"
-    parts = _one_part_per_core(training).mapInArrow(learned, schema).repartition(SUM_BLOCKS // 8, "block").mapInArrow(
-        averaged, schema)
+    texts = _one_part_per_core(training)
+    # The last level has as many decisions as all before it.
+    upper_levels, last_level = (texts.mapInArrow(learner(levels), schema) for levels in (
+        slice(None, DECISIONS - 1), slice(DECISIONS - 1, None)))
+    parts = upper_levels.union(last_level).repartition(SUM_BLOCKS // 8, "block").mapInArrow(averaged, schema)
     found = {row["block"]: row["part"] for row in parts.collect()}
     weights = np.frombuffer(b"".join(found[block] for block in sorted(found)), np.float16)
-    return ClassModel(class_of, (weights if found else np.zeros(rows * CLASSES, np.float16)).reshape(rows, CLASSES), bias)
+    halves = (weights if found else np.zeros(rows * CLASSES, np.float16)).reshape(2, rows, HALF)
+    return ClassModel(class_of, np.concatenate(halves, axis=1), bias)
 
 
 def score(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -124,6 +125,23 @@ def test_language_model_tells_words_with_one_ending_apart(spark):
     assert score[1] > score[2] + 0.1
 
 
+def test_language_model_tasks_hold_half_the_weights(spark, monkeypatch):
+    texts = spark.createDataFrame([("one two three",), ("two three four",)], "text string")
+    functions, run = [], type(texts).mapInArrow
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda df, function, *rest: functions.append(function) or run(df, function, *rest))
+    model = language_model.fit(texts)
+    learning = [function for function in functions if function.__name__ == "learned"]
+    assert learning
+    for function in learning:
+        tracemalloc.start()
+        for _ in function(iter([pa.RecordBatch.from_pydict({"text": ["one two three"]})])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        # Two 4-byte numbers for each weight would be 8.
+        assert peak < 6 * model.weights.size
+
+
 def test_language_model_learns_in_few_jobs(spark):
     texts = spark.createDataFrame([(n, "the sun shines") for n in range(50)], "doc_id long, text string")
     spark.sparkContext.setJobGroup("fit", "learn a language model")
