@@ -82,13 +82,16 @@ def latent_space(items: DataFrame, vocabulary: pa.Array, weight: np.ndarray, siz
             for words in item_words(batch.column("text")):
                 at = pc.index_in(pa.array(words, pa.large_string()), vocabulary).to_numpy()
                 np.add.at(total, at, np.outer(weight[at], weight[at] @ basis[at]))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(list(total.astype(np.float32)))],
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()),
+                                          pa.array([row.tobytes() for row in total.astype("<f4")], pa.binary())],
                                          ["word", "row"])
 
     for _ in range(3):
-        parts = items.select("text").coalesce(2).mapInArrow(products, "word int, row array<float>").toPandas()
+        # Rows come as bytes: as arrays, each number would be an object here and in the JVM.
+        parts = items.select("text").coalesce(2).mapInArrow(products, "word int, row binary").collect()
         total = np.zeros(basis.shape)
-        np.add.at(total, parts["word"].to_numpy(), np.stack(parts["row"]))
+        for word, row in parts:
+            total[word] += np.frombuffer(row, "<f4")
         basis = np.linalg.qr(total)[0]
     return basis
 

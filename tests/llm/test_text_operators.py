@@ -200,3 +200,15 @@ def test_rule_ablation(docs):
     rows = {row.rule: (row.failed, row.only_this_rule) for row in quality_rules.ablation(quality_rules.ledger(docs)).collect()}
     assert rows == {"too_short": (4, 4), "repetitive": (1, 1), "symbol_heavy": (0, 0), "shouting": (0, 0),
                     "repeated_lines": (0, 0), "overlong_words": (0, 0)}
+
+
+def test_latent_space_needs_little_memory_outside_executors(spark):
+    # Made-up items without a common word: 2,000 words, 100 directions.
+    items = spark.createDataFrame([(" ".join(f"w{n:04}" for n in range(k, 2000, 100)),) for k in range(100)], "text string")
+    vocabulary = pa.array([f"w{n:04}" for n in range(2000)], pa.large_string())
+    tracemalloc.start()
+    basis = decontamination.latent_space(items, vocabulary, np.ones(2000), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert basis.shape == (2000, 100) and np.allclose(basis.T @ basis, np.eye(100))
+    assert peak < 12 * basis.nbytes
