@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 EARTH_RADIUS_KM = 6371.0088
 
 _INTEGER_TEXT = r"^ *[0-9]+ *\z"
-_COMPACT_DATE = r"^[0-9]{8}\z"
 
 
 def _integral(dtype: T.DataType) -> bool:
@@ -31,14 +30,14 @@ def parse_code(column: str | Column, dtype: T.DataType) -> Column:
     if _integral(dtype):
         return c.try_cast("int")
     if isinstance(dtype, T.StringType):
-        return F.when(c.rlike(_INTEGER_TEXT), F.trim(c).try_cast("int"))
+        return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int"))
     raise TypeError(f"a code column must be text or an integer, not {dtype.simpleString()}")
 
 
 def integer_text(column: str | Column) -> Column:
     """Text holding a whole number (digits, optional surrounding spaces) as INT."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.when(c.rlike(_INTEGER_TEXT), F.trim(c).try_cast("int"))
+    return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int"))
 
 
 def parse_compact_date(column: str | Column) -> Column:
@@ -47,9 +46,9 @@ def parse_compact_date(column: str | Column) -> Column:
     ISO text, padded or short text and impossible days (``20230230``) are NULL.
     """
     c = F.col(column) if isinstance(column, str) else column
-    # ISO text is read much faster than text with a pattern, and so is a number
-    # of 8 digits; only years before 1000 need the expression.
-    digits = (F.octet_length(c) == 8) & ((c.try_cast("int") >= 10_000_000) | c.rlike(_COMPACT_DATE))
+    # ISO text is read much faster than text with a pattern.  With a 1 in front, 8
+    # characters make a number of 9 digits only if all of them are digits.
+    digits = (F.octet_length(c) == 8) & (F.concat(F.lit("1"), c).try_cast("int") >= 100_000_000)
     iso = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
     return F.when(digits, iso.try_cast("date"))
 
@@ -62,12 +61,12 @@ def age_years(notification_year: str | Column, birth_year: str | Column) -> Colu
 
 
 def decode(code: Column, codebook: Mapping, default: str) -> Column:
-    """Map a code to its label; NULL and unlisted codes take ``default``."""
-    expr = None
-    for key, label in codebook.items():
-        expr = (F.when(code == F.lit(key), F.lit(label)) if expr is None
-                else expr.when(code == F.lit(key), F.lit(label)))
-    return expr.otherwise(F.lit(default))
+    """Map a code to its label; NULL and unlisted codes take ``default``.
+
+    The code is named once: conditions would repeat how it is parsed for every
+    label, and the JVM never compiles methods that grow too long."""
+    labels = F.create_map(*[F.lit(part) for pair in codebook.items() for part in pair])
+    return F.coalesce(F.try_element_at(labels, code), F.lit(default))
 
 
 def month_start(date: str | Column) -> Column:
