@@ -129,9 +129,8 @@ def start_enrichment(spark: SparkSession, prepared_path: str, stations: DataFram
     stream = reader.parquet(stream_source_path(spark, prepared_path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Reading a batch twice, for its positions and its rows, costs less than keeping all its rows.
         enrich_batch(batch, stations, obs).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

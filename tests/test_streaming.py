@@ -101,3 +101,21 @@ def test_enrichment_stream_survives_restart(spark, small, scratch):
     got = read_enriched(spark, f"{base}/out")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert got.where("lat_municipio = -1.25 AND station_id IS NOT NULL").count() == 1
+
+
+def test_enrichment_stream_keeps_no_copy_of_a_batch(spark, small, scratch, monkeypatch):
+    from sentinela.operators.weather import daily_observations
+    from sentinela.streaming import weather
+
+    base, kept, enrich = f"{scratch}/kept_{uuid.uuid4().hex[:6]}", [], weather.enrich_batch
+
+    def watched(cases, *tables):
+        kept.append(cases.storageLevel.useMemory or cases.storageLevel.useDisk)
+        return enrich(cases, *tables)
+
+    monkeypatch.setattr(weather, "enrich_batch", watched)
+    src = source(spark, small)
+    prepared_cases(src).limit(20).write.parquet(f"{base}/in")
+    run(weather.start_enrichment(spark, f"{base}/in", src.stations(), daily_observations(src.weather_fetches()),
+                                 f"{base}/out", f"{base}/ck"))
+    assert kept == [False] and weather.read_enriched(spark, f"{base}/out").count() == 20
