Group outbreak waves in fewer steps (outbreak_waves)

Symptom: outbreak_waves spent two thirds of its CPU on finding which outbreaks belong together: 40 passes over the links on the 0.1 GB tables.
Evidence: the event log shows two jobs for each pass, about 2.8 JVM seconds together; a smaller label travelled one link at a time, as only the node that met it took it.
Fix: the node that was the label so far takes the smaller label too, so all nodes sharing it follow; the pass itself also tells whether anything changed, which saves a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1044 -> 674 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2142 -> 1009 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.79 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1242 -> 708 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -36,17 +36,23 @@ def label_groups(links: DataFrame) -> DataFrame:
     """Columns node and wave, the smallest node that links reach.
 
     ``links`` has node and other in both directions, each node linked with
-    itself.  Every step takes the smallest label among neighbours and then the
-    label of that label, which shortens long chains."""
+    itself.  Every step takes the smallest label among neighbours, and then the
+    label of that label.  The node that was the label so far takes it as well:
+    so all nodes that share a label soon follow the first of them that met a
+    smaller one, however far apart they are."""
     labels = materialize(links.groupBy("node").agg(F.min("other").alias("wave")))
     while True:
         near = links.join(labels.select(F.col("node").alias("other"), "wave"), "other").groupBy("node").agg(
-            F.min("wave").alias("wave"))
-        jump = labels.select(F.col("node").alias("wave"), F.col("wave").alias("_next"))
-        after = materialize(near.join(jump, "wave").select("node", F.least("wave", "_next").alias("wave")))
-        if after.join(labels, ["node", "wave"], "left_anti").isEmpty():
-            return after
-        labels = after
+            F.min("wave").alias("_near"))
+        jump = labels.select(F.col("node").alias("_near"), F.col("wave").alias("_next"))
+        found = near.join(jump, "_near").join(labels, "node")
+        takers = F.explode(F.array(F.struct("node", F.col("wave").alias("_before")),
+                                   F.struct(F.col("wave").alias("node"), F.lit(None).cast("string").alias("_before"))))
+        after = materialize(found.select(takers.alias("_taker"), "_next").groupBy("_taker.node").agg(
+            F.min("_next").alias("wave"), F.max("_taker._before").alias("_before")))
+        labels = after.select("node", "wave")
+        if after.where("wave < _before").isEmpty():
+            return labels
 
 
 def waves(outbreaks: DataFrame, places: DataFrame) -> DataFrame:

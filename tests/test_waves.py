@@ -6,7 +6,8 @@ import math
 import random
 from datetime import date
 
-from sentinela.plans.waves import waves
+from sentinela.plans import waves as plan
+from sentinela.plans.waves import label_groups, waves
 
 OUTBREAKS, PLACES = "id_municipio string, Mes date, y long", "id_municipio string, lat double, lon double"
 
@@ -45,3 +46,15 @@ def test_waves_match_brute_force(spark):
     assert sorted((r.first_month, r.origin, r.last_month, r.municipalities, r.cases, round(r.reach_km, 6))
                   for r in found.collect()) == sorted(want)
     assert waves(spark.createDataFrame([], OUTBREAKS), spark.createDataFrame([], PLACES)).count() == 0
+
+
+def test_long_winding_groups_take_few_steps(spark, monkeypatch):
+    draw, steps, materialize = random.Random(7), [], plan.materialize
+    monkeypatch.setattr(plan, "materialize", lambda df: steps.append(1) or materialize(df))
+    names = [f"{n:04}" for n in range(600)]
+    draw.shuffle(names)
+    chains = [names[:400], names[400:599], names[599:]]
+    pairs = [pair for chain in chains for a, b in zip(chain, chain[1:]) for pair in ((a, b), (b, a))]
+    found = label_groups(spark.createDataFrame(pairs + [(name, name) for name in names], "node string, other string"))
+    assert sorted(map(tuple, found.collect())) == sorted((name, min(chain)) for chain in chains for name in chain)
+    assert len(steps) <= 12
