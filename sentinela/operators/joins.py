@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
-    """``broadcast(df)`` for a side with at most one row per municipality,
-    municipal position, station serving one, or state.
+    """``broadcast(df)`` for a side with at most one row, or a small fixed number,
+    per municipality, municipal position, station serving one, or state.
 
-    Municipality keys have six digits, so such a side never exceeds a million
+    Municipality keys have six digits, so such a side stays within a few million
     rows, whatever the number of cases."""
     return F.broadcast(df)
 

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.columns import is_finite_position
+from sentinela.operators.joins import bounded_broadcast
 from sentinela.operators.lineage import stored
 from sentinela.operators.nearest import nearest_stations
 from sentinela.operators.weather import validate_observations
@@ -27,6 +28,8 @@ from sentinela.sources.sinks import write_table
 #: Stations that a measure is taken from.
 STATIONS = 3
 _FIRST_LOOK = 8
+#: Pairs of place and station, and observations, that one task sorts and groups.
+_ROWS_IN_A_TASK = 500_000
 #: A station this near speaks for the place alone.
 _SAME_PLACE_KM = 0.001
 PLACE_DAY = [*POSITION, "data_notificacao"]
@@ -45,29 +48,48 @@ def _weighted(near: Column) -> Column:
         F.try_divide(add(lambda s: s["value"] * weight(s)), add(weight)))
 
 
+def _values_near(places: DataFrame, near: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
+    """``places`` with ``seen``, that day's values of the stations in ``near``, nearest first.
+
+    A station's values reach the places through a window over station and day.  A
+    join would shuffle every pair of place and station by station, and the grouping
+    again by place; here all rows lie together by day, which serves both.  A day
+    has at most a few rows for each place, whatever the number of cases."""
+    pairs = places.join(near, POSITION, "left")
+    values = days.select("station_id", "data_notificacao", F.struct("tavg", "prcp").alias("value"))
+    rows = pairs.unionByName(values, allowMissingColumns=True).repartition(tasks, "data_notificacao")
+    here = F.max("value").over(Window.partitionBy("data_notificacao", "station_id"))
+    found = rows.withColumn("here", here).where(F.col("value").isNull())
+    return found.groupBy(*places.columns).agg(F.sort_array(F.collect_list(F.when(F.col("here").isNotNull(), F.struct(
+        "rank", "distance_km", "here.tavg", "here.prcp")))).alias("seen"))
+
+
 def interpolated_weather(places: DataFrame, stations: DataFrame, observations: DataFrame) -> DataFrame:
     """``places`` (position and day, once each) with both measures and the
     distance to the nearest station taken; NULL if no station has a value that day."""
     days = stored(observations.select("station_id", F.col("obs_date").alias("data_notificacao"), "tavg", "prcp")
-                  .where("tavg IS NOT NULL OR prcp IS NOT NULL"))
+                  .where("tavg IS NOT NULL OR prcp IS NOT NULL").dropna(subset=["station_id", "data_notificacao"]))
     usable = stations.where(is_finite_position("latitude", "longitude"))
     reporting = stored(usable.join(days.select("station_id").distinct(), "station_id", "left_semi"))
-    known = days.join(reporting, "station_id", "left_semi").groupBy("data_notificacao").agg(
-        *[F.least(F.count(m), F.lit(STATIONS)).alias(f"most_{m}") for m in _MEASURES])
-    left = stored(places.join(known, "data_notificacao", "left").fillna(0, [f"most_{m}" for m in _MEASURES]))
+    known = stored(days.join(reporting, "station_id", "left_semi").groupBy("data_notificacao").agg(
+        *[F.least(F.count(m), F.lit(STATIONS)).alias(f"most_{m}") for m in _MEASURES]))
+    left = stored(places.sortWithinPartitions(*POSITION))  # equal stations in a row make small shuffle files
     number, look, done = reporting.count(), _FIRST_LOOK, []
+    observed, wanted = days.count(), left.count()
     while True:
         near = nearest_stations(left, reporting, look)
-        values = left.select(*PLACE_DAY).join(near, POSITION).join(days, ["station_id", "data_notificacao"])
-        seen = values.groupBy(*PLACE_DAY).agg(F.sort_array(F.collect_list(
-            F.struct("rank", "distance_km", "tavg", "prcp"))).alias("seen"))
-        found = stored(left.join(seen, PLACE_DAY, "left").select(
-            *left.columns, *[F.coalesce(_nearest_values(m), F.array()).alias(m) for m in _MEASURES]))
+        if look == _FIRST_LOOK:
+            near = bounded_broadcast(near)
+        tasks = 1 + (observed + wanted * min(look, number)) // _ROWS_IN_A_TASK
+        seen = _values_near(left, near, days, tasks).join(known, "data_notificacao", "left")
+        found = stored(seen.select(*left.columns, *[_nearest_values(m).alias(m) for m in _MEASURES],
+                                   *[F.coalesce(f"most_{m}", F.lit(0)).alias(f"most_{m}") for m in _MEASURES]))
         lacking = reduce(Column.__or__, [F.size(m) < F.col(f"most_{m}") for m in _MEASURES])
         last = look >= number
         done.append(found if last else found.where(~lacking))
         left = found.where(lacking).select(*left.columns)
-        if last or left.isEmpty():
+        wanted = 0 if last else left.count()
+        if not wanted:
             break
         look *= 4
     columns = []

@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentinela.functions.columns import EARTH_RADIUS_KM
 from sentinela.operators.nearest import nearest_stations
@@ -66,6 +67,35 @@ def test_equals_all_stations_ranked(spark, made_up, monkeypatch):
         assert all(a is None or abs(a - b) < 1e-6 for a, b in zip(got, want))
 
 
+def test_values_meet_places_in_one_shuffle(spark, capsys):
+    places = spark.createDataFrame([(1.0, 2.0, DAY, 3), (5.0, 6.0, DAY, 1)],
+                                   "lat_municipio double, lon_municipio double, data_notificacao date, cases long")
+    near = spark.createDataFrame([(1.0, 2.0, "A", 7.0, 1), (1.0, 2.0, "B", 9.0, 2)],
+                                 "lat_municipio double, lon_municipio double, station_id string, distance_km double, rank int")
+    days = spark.createDataFrame([("B", DAY, 20.0, None), ("C", DAY, 30.0, 1.0)],
+                                 "station_id string, data_notificacao date, tavg double, prcp double")
+    found = interpolation._values_near(places, F.broadcast(near), days, 3)
+    assert {row.cases: [tuple(s) for s in row.seen] for row in found.collect()} == {3: [(2, 9.0, 20.0, None)], 1: []}
+    found.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count(" Exchange ") == plan.count("Exchange hashpartitioning(data_notificacao") == 1
+
+
+def test_missing_keys_and_silent_days_leave_values_empty(spark):
+    """Observations without a station or day reach no place, and no place is lost."""
+    place = "lat_municipio double, lon_municipio double, data_notificacao date, cases long"
+    table = "station_id string, latitude double, longitude double"
+    seen = "station_id string, obs_date date, tavg double, prcp double"
+    places = spark.createDataFrame([(1.0, 2.0, DAY, 3), (1.0, 2.0, DAY + datetime.timedelta(1), 1)], place)
+    stations = spark.createDataFrame([("A", 1.0, 3.0), ("B", None, 3.0)], table)
+    rows = [(None, DAY, 9.0, 9.0), ("A", None, 8.0, 8.0), ("B", DAY, 7.0, 7.0)]
+    for known, want in ((rows, {3: None, 1: None}), ([*rows, ("A", DAY, 20.0, None)], {3: 20.0, 1: None})):
+        found = interpolated_weather(places, stations, spark.createDataFrame(known, seen)).collect()
+        assert {row.cases: row.temperatura_media for row in found} == want
+        assert all(row.precipitacao is None and row.rain_km is None for row in found)
+    assert interpolated_weather(places.limit(0), stations, spark.createDataFrame(rows, seen)).count() == 0
+
+
 @pytest.mark.parametrize("k", [1, 7, 500])
 def test_nearest_stations(spark, made_up, k):
     stations, _, places = made_up
